@@ -23,7 +23,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.operators.joins import lookup
+from marquee.operators.joins import BROADCAST_ROW_LIMIT, lookup
 
 # (effect name, key column), in fitting order.
 EFFECTS: list[tuple[str, str]] = [
@@ -43,11 +43,26 @@ def value_col(slot: int) -> str:
 
 @dataclass
 class EffectModel:
-    """A fitted model: ``mu`` and one table ``(key, n, v0..)`` per effect."""
+    """A fitted model: ``mu`` and one table ``(by..., key, n, v0..)`` per effect.
 
-    mu: float
+    ``mu`` is a number, or the name of a column holding it (one mean per
+    ``by`` group, such as a cross-validation fold). ``sizes`` holds each
+    table's row count, taken once when it was stored, which decides whether
+    lookups broadcast it.
+    """
+
+    mu: float | str
     lambdas: list[float]
     tables: list[tuple[str, str, DataFrame]] = field(default_factory=list)
+    by: list[str] = field(default_factory=list)
+    sizes: dict[str, int] = field(default_factory=dict)
+
+    def mu_col(self) -> Column:
+        return F.col(self.mu) if isinstance(self.mu, str) else F.lit(self.mu)
+
+    def add(self, name: str, key: str, table: DataFrame) -> None:
+        self.tables.append((name, key, table))
+        self.sizes[name] = table.count()
 
     @property
     def slots(self) -> int:
@@ -64,12 +79,14 @@ class EffectModel:
         out = rows
         for name, key, table in self.tables[: upto if upto is not None else len(self.tables)]:
             cols = [F.col(value_col(s)).alias(f"{name}_{s}") for s in range(self.slots)]
-            out = lookup(out, table.select(key, *cols), [key])
+            small = self.sizes.get(name, BROADCAST_ROW_LIMIT + 1) <= BROADCAST_ROW_LIMIT
+            side = table.select(*self.by, key, *cols)
+            out = lookup(out, side, self.by + [key], broadcast=small)
         return out
 
     def prediction(self, slot: int = 0, upto: int | None = None) -> Column:
         """mu plus the first ``upto`` effects in ``slot`` (after :meth:`with_effects`)."""
-        expr = F.lit(self.mu)
+        expr = self.mu_col()
         for name, _, _ in self.tables[: upto if upto is not None else len(self.tables)]:
             expr = expr + F.col(f"{name}_{slot}")
         return expr
@@ -104,30 +121,34 @@ def fit_effects(
     effects: Sequence[tuple[str, str]] = EFFECTS,
     omit: Mapping[str, Sequence[str]] | None = None,
     label: str = "rating",
+    by: Sequence[str] = (),
 ) -> EffectModel:
     """Fit the effects in order for every lambda at once.
 
     ``omit`` maps an effect to earlier effects left out of its residual (they
     still count in predictions). ``materialize`` stores each effect table, so
     later stages read a small stored table instead of re-running the chain.
+    ``by`` fits one independent model per group (``mu`` then names a column).
     """
     omit = omit or {}
     lams = [float(x) for x in lambdas]
-    model = EffectModel(mu=float(mu), lambdas=lams)
+    model = EffectModel(mu=mu if isinstance(mu, str) else float(mu), lambdas=lams, by=list(by))
     keys = [k for _, k in effects]
-    base = rows.select(*dict.fromkeys(keys + [label]))
+    extra = [mu] if isinstance(mu, str) else []
+    base = rows.select(*dict.fromkeys(list(by) + keys + [label] + extra))
     for name, key in effects:
         with_prev = model.with_effects(base)
         skip = set(omit.get(name, ()))
         sums = []
         for s in range(len(lams)):
-            res = F.col(label) - F.lit(model.mu)
+            res = F.col(label) - model.mu_col()
             for pname, _, _ in model.tables:
                 if pname not in skip:
                     res = res - F.col(f"{pname}_{s}")
             sums.append(F.sum(res).alias(f"s{s}"))
-        agg = with_prev.groupBy(key).agg(F.count(F.lit(1)).alias("n"), *sums)
+        agg = with_prev.groupBy(*by, key).agg(F.count(F.lit(1)).alias("n"), *sums)
         table = agg.select(
+            *by,
             key,
             F.col("n").cast("bigint").alias("n"),
             *[
@@ -135,7 +156,7 @@ def fit_effects(
                 for s, lam in enumerate(lams)
             ],
         )
-        model.tables.append((name, key, materialize(name, table)))
+        model.add(name, key, materialize(name, table))
     return model
 
 
@@ -161,12 +182,17 @@ def sweep_scores(model: EffectModel, rows: DataFrame, label: str = "rating") ->
     return agg.select(F.inline(pairs))
 
 
-def stepwise_scores(model: EffectModel, rows: DataFrame, label: str = "rating") -> DataFrame:
+def stepwise_scores(
+    model: EffectModel,
+    rows: DataFrame,
+    label: str = "rating",
+    labels: Sequence[str] | None = None,
+) -> DataFrame:
     """``(step, model, rmse)``: the mean alone, then adding one effect at a time (slot 0)."""
     scored = model.with_effects(rows)
-    names = ["naive"] + [name for name, _, _ in model.tables]
+    names = list(labels) if labels else ["naive"] + [name for name, _, _ in model.tables]
     agg = scored.agg(
-        *[rmse(model.prediction(0, upto=i), F.col(label)).alias(f"r{i}") for i in range(len(names))]
+        *[rmse(model.prediction(0, upto=i), F.col(label)).alias(f"r{i}") for i in range(len(names))],
     )
     pairs = F.array(
         *[

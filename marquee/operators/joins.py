@@ -29,17 +29,21 @@ def lookup(
     table: DataFrame,
     keys: Sequence[str],
     how: str = "left",
-    broadcast_checked: bool = True,
+    broadcast: bool | None = None,
 ) -> DataFrame:
     """Join ``table`` onto ``rows`` by ``keys`` with null matching null.
 
-    The key columns of ``rows`` are kept; those of ``table`` are dropped.
+    ``broadcast``: True broadcasts ``table`` (its size is known to be
+    small), None counts it first (:func:`checked_broadcast`), False leaves the
+    strategy to the planner. The key columns of ``rows`` are kept.
     """
     renamed = table
     for k in keys:
         renamed = renamed.withColumnRenamed(k, f"__key_{k}")
-    if broadcast_checked:
+    if broadcast is None:
         renamed = checked_broadcast(renamed)
+    elif broadcast:
+        renamed = F.broadcast(renamed)
     cond = None
     for k in keys:
         c = rows[k].eqNullSafe(renamed[f"__key_{k}"])

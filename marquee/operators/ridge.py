@@ -1,0 +1,223 @@
+"""Jointly penalised effects and cross-validated lambda choice.
+
+Joint fit: the five effects ``b`` minimise
+
+    sum over rows (rating - mu - b_movie - b_user - b_genres - b_year - b_month)^2
+        + lambda * (sum of squares of all effect values)
+
+whose minimiser solves the normal equations ``(X'X + lambda I) b = X'(y - mu)``,
+with ``X`` the 0/1 design of rows against levels. They are solved by
+conjugate gradients preconditioned with the diagonal ``n_level + lambda``,
+started from the sequential fit. ``X'X p`` is one pass over the rows: look up
+``p`` for each of a row's five levels, add them, and sum that back per level.
+All vectors share one index ``(effect, level)`` and live in one table, so an
+iteration is one row pass, one join and two scalar reductions; only those
+scalars reach the driver.
+
+Cross-validation: rows get a fold from a hash of their key. Every row is
+replicated once per fold it trains (``k - 1`` copies, tagged with the
+held-out fold), and one grouped fit with the fold as an extra key fits all
+``k`` models and every lambda together.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from marquee.operators.effects import EFFECTS, EffectModel, Materialize, fit_effects, value_col
+from marquee.operators.joins import lookup
+
+MAX_ITERATIONS = 500
+# Stop when the residual norm falls below this share of the right-hand side's.
+TOLERANCE = 1e-11
+
+
+def _design(rows: DataFrame, effects: Sequence[tuple[str, str]], label: str, mu: float) -> DataFrame:
+    """Rows as level keys (text, null for a null key) and the centred label."""
+    return rows.select(
+        *[F.col(k).cast("string").alias(f"__l{i}") for i, (_, k) in enumerate(effects)],
+        (F.col(label) - F.lit(mu)).alias("__y"),
+    )
+
+
+def _per_level(design: DataFrame, effects: Sequence[tuple[str, str]], value: F.Column, name: str) -> DataFrame:
+    """``sum(value)`` per (effect, level) over the design rows, with the level count."""
+    parts = [
+        design.select(F.lit(e).alias("effect"), F.col(f"__l{i}").alias("level"), value.alias("__v"))
+        for i, (e, _) in enumerate(effects)
+    ]
+    stacked = parts[0]
+    for part in parts[1:]:
+        stacked = stacked.unionByName(part)
+    return stacked.groupBy("effect", "level").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n"), F.sum("__v").alias(name)
+    )
+
+
+def _matvec(design: DataFrame, state: DataFrame, effects, sizes: dict[str, int]) -> DataFrame:
+    """``X'X p`` per (effect, level) for the column ``p`` of ``state``."""
+    probe = design
+    total = F.lit(0.0)
+    for i, (e, _) in enumerate(effects):
+        part = state.where(F.col("effect") == e).select(F.col("level").alias(f"__l{i}"), F.col("p").alias(f"__p{i}"))
+        probe = lookup(probe, part, [f"__l{i}"], broadcast=sizes[e] <= 2_000_000)
+        total = total + F.coalesce(F.col(f"__p{i}"), F.lit(0.0))
+    return _per_level(probe, effects, total, "ap").drop("n")
+
+
+def _join_index(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+    """Join two vectors on (effect, level), a null level matching null."""
+    r = right.withColumnRenamed("effect", "__e").withColumnRenamed("level", "__lv")
+    cond = (left["effect"] == r["__e"]) & left["level"].eqNullSafe(r["__lv"])
+    return left.join(r, cond, how).drop("__e", "__lv")
+
+
+def _coarse_solve(n_rows: int, counts: dict[str, int], lam: float, sums: dict[str, float], names) -> dict[str, float]:
+    """Solve the 5x5 system (N 11' + lam diag(L)) c = E'r for per-effect constants.
+
+    Every row holds one level of each effect, so shifting a constant between
+    effects barely changes the fit; this coarse step handles those
+    directions, which the diagonal preconditioner alone resolves slowly.
+    """
+    import numpy as np
+
+    k = len(names)
+    a = np.full((k, k), float(n_rows))
+    a += np.diag([lam * counts[e] for e in names])
+    c = np.linalg.solve(a, np.array([sums.get(e, 0.0) for e in names]))
+    return {e: float(v) for e, v in zip(names, c)}
+
+
+def _by_effect(values: dict[str, float]) -> F.Column:
+    expr = F.lit(0.0)
+    for e, v in values.items():
+        expr = F.when(F.col("effect") == e, F.lit(v)).otherwise(expr)
+    return expr
+
+
+def _residual_sums(state: DataFrame) -> tuple[dict[str, float], float, float]:
+    """Per-effect sum of r, and the totals of r*r and r*r/d."""
+    got = state.groupBy("effect").agg(
+        F.sum("r").alias("sr"), F.sum(F.col("r") * F.col("r")).alias("rr"),
+        F.sum(F.col("r") * F.col("r") / F.col("d")).alias("rd"),
+    ).collect()
+    sums = {row["effect"]: float(row["sr"] or 0.0) for row in got}
+    return sums, sum(float(row["rr"] or 0.0) for row in got), sum(float(row["rd"] or 0.0) for row in got)
+
+
+def fit_joint_ridge(
+    rows: DataFrame,
+    mu: float,
+    lam: float,
+    materialize: Materialize,
+    effects: Sequence[tuple[str, str]] = EFFECTS,
+    label: str = "rating",
+    max_iterations: int = MAX_ITERATIONS,
+    tolerance: float = TOLERANCE,
+) -> EffectModel:
+    """Joint penalised least-squares effects at one lambda (> 0)."""
+    if lam <= 0:
+        raise ValueError("the joint fit needs lambda > 0 for a unique minimum")
+    names = [e for e, _ in effects]
+    lam = float(lam)
+    design = materialize("design", _design(rows, effects, label, mu))
+    start = fit_effects(rows, mu, [lam], lambda n, t: materialize(f"start_{n}", t), effects, label=label)
+    x0 = start.long_form().select("effect", "level", F.col("value").alias("x"))
+    rhs = _per_level(design, effects, F.col("__y"), "b")
+    state = _join_index(rhs, x0, "left").withColumn("d", F.col("n") + F.lit(lam)).withColumn("p", F.col("x"))
+    state = materialize("state_init", state)
+    sizes = {e: start.sizes[e] for e in names}
+    n_rows = int(design.count())
+    # r = b - A x
+    ax = _matvec(design, state, effects, sizes)
+    state = _join_index(state, ax).select(
+        "effect", "level", "n", "d", "b", "x",
+        (F.col("b") - F.col("ap") - F.lit(lam) * F.col("x")).alias("r"),
+    )
+    state = materialize("state_0", state)
+    b_norm = float(state.agg(F.sum(F.col("b") * F.col("b"))).first()[0] or 0.0) ** 0.5 or 1.0
+    sums, rr, rd = _residual_sums(state)
+    coarse = _coarse_solve(n_rows, sizes, lam, sums, names)
+    rz = rd + sum(coarse[e] * sums.get(e, 0.0) for e in names)
+    state = state.withColumn("p", F.col("r") / F.col("d") + _by_effect(coarse))
+    for it in range(1, max_iterations + 1):
+        if rr ** 0.5 < tolerance * b_norm or rz <= 0:
+            break
+        ap = _matvec(design, state, effects, sizes)
+        joined = _join_index(state, ap).withColumn("ap", F.col("ap") + F.lit(lam) * F.col("p"))
+        joined = materialize(f"state_{it}_ap", joined)
+        alpha = rz / float(joined.agg(F.sum(F.col("p") * F.col("ap"))).first()[0])
+        stepped = joined.select(
+            "effect", "level", "n", "d", "b", "p",
+            (F.col("x") + F.lit(alpha) * F.col("p")).alias("x"),
+            (F.col("r") - F.lit(alpha) * F.col("ap")).alias("r"),
+        )
+        stepped = materialize(f"state_{it}_x", stepped)
+        sums, rr, rd = _residual_sums(stepped)
+        coarse = _coarse_solve(n_rows, sizes, lam, sums, names)
+        rz_new = rd + sum(coarse[e] * sums.get(e, 0.0) for e in names)
+        state = stepped.withColumn(
+            "p", F.col("r") / F.col("d") + _by_effect(coarse) + F.lit(rz_new / rz) * F.col("p")
+        )
+        rz = rz_new
+    model = EffectModel(mu=float(mu), lambdas=[lam])
+    types = {f.name: f.dataType for f in rows.schema.fields}
+    for e, key in effects:
+        table = state.where(F.col("effect") == e).select(
+            F.col("level").cast(types[key]).alias(key), "n", F.col("x").alias(value_col(0))
+        )
+        model.add(e, key, materialize(f"joint_{e}", table))
+    return model
+
+
+def fold_of(folds: int, salt: str = "fold", key_cols: Sequence[str] = ("userId", "movieId", "timestamp", "rating")) -> F.Column:
+    """Fold number 0..folds-1 from a hash of the row key."""
+    return F.pmod(F.xxhash64(F.lit(salt), *[F.col(c) for c in key_cols]), F.lit(folds)).cast("int")
+
+
+def cross_validated_curve(
+    rows: DataFrame,
+    lambdas: Sequence[float],
+    materialize: Materialize,
+    folds: int = 5,
+    omit=None,
+    label: str = "rating",
+) -> DataFrame:
+    """Per lambda: mean over folds of the held-out RMSE, and the rows scored.
+
+    Each fold's model is fitted on the other folds with their own mean.
+    Held-out rows with a level unseen in their training folds cannot be
+    predicted; they are counted (``n_unscored``) and left out of that fold's
+    score, so every fold scores on the rows its model covers.
+    """
+    keys = [k for _, k in EFFECTS]
+    tagged = rows.withColumn("fold", fold_of(folds)).select(*dict.fromkeys(keys + [label, "fold"]))
+    others = F.filter(F.array(*[F.lit(f) for f in range(folds)]), lambda f: f != F.col("fold"))
+    training = tagged.withColumn("held", F.explode(others)).drop("fold")
+    means = training.groupBy("held").agg(F.avg(label).alias("mu"))
+    # One mean per fold: a table of ``folds`` rows.
+    training = training.join(F.broadcast(means), "held")
+    model = fit_effects(training, "mu", lambdas, materialize, omit=omit, label=label, by=["held"])
+    scoring = tagged.withColumnRenamed("fold", "held").join(F.broadcast(means), "held")
+    scored = model.with_effects(scoring)
+    per_fold = scored.groupBy("held").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count(model.prediction(0)).alias("n_scored"),
+        *[
+            F.sqrt(F.avg(F.pow(model.prediction(s) - F.col(label), 2))).alias(f"r{s}")
+            for s in range(model.slots)
+        ],
+    )
+    curve = per_fold.agg(
+        F.sum("n_scored").cast("bigint").alias("n_scored"),
+        (F.sum("n") - F.sum("n_scored")).cast("bigint").alias("n_unscored"),
+        F.count(F.lit(1)).cast("int").alias("folds"),
+        *[F.avg(f"r{s}").alias(f"r{s}") for s in range(model.slots)],
+    )
+    pairs = F.array(
+        *[F.struct(F.lit(float(lam)).alias("lam"), F.col(f"r{s}").alias("rmse")) for s, lam in enumerate(model.lambdas)]
+    )
+    return curve.select("folds", "n_scored", "n_unscored", F.inline(pairs))

@@ -139,7 +139,7 @@ def repair_holdout(
     cand = drawn.where(F.col("picked"))
     for key, flag in cover_keys:
         seen = base.select(key).distinct().withColumn("__seen", F.lit(True))
-        cand = lookup(cand, seen, [key], broadcast_checked=False).withColumn(
+        cand = lookup(cand, seen, [key], broadcast=False).withColumn(
             flag, F.col("__seen").isNull()
         ).drop("__seen")
     flags = [flag for _, flag in cover_keys]

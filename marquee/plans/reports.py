@@ -108,7 +108,7 @@ def _coverage(split: DataFrame, check: str, fit: str, held: str) -> DataFrame:
     probe = held_rows
     for k, _ in COVER_KEYS:
         seen = fit_rows.select(k).distinct().withColumn(f"__seen_{k}", F.lit(True))
-        probe = lookup(probe, seen, [k], broadcast_checked=False)
+        probe = lookup(probe, seen, [k], broadcast=False)
         unseen_flag = unseen_flag | F.col(f"__seen_{k}").isNull()
     unseen = probe.agg(
         F.lit(check).alias("check"), F.count_if(unseen_flag).cast("bigint").alias("unseen")
