@@ -55,6 +55,8 @@ def approx_heavy_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = RatingAnalysis.open(spark, tables_dir).features.select(
         utc_year(F.col("timestamp")).alias("year"), "movieId"
     )
+    # Timestamps are 32-bit epoch seconds, so there are at most 137 years:
+    # the totals table broadcast below has a fixed bound.
     per_movie = rows.groupBy("year", "movieId").agg(F.count(F.lit(1)).alias("est"))
     totals = per_movie.groupBy("year").agg(F.sum("est").alias("__total"))
     return (
