@@ -11,8 +11,17 @@ conjugate gradients preconditioned with the diagonal ``n_level + lambda``,
 started from the sequential fit. ``X'X p`` is one pass over the rows: look up
 ``p`` for each of a row's five levels, add them, and sum that back per level.
 All vectors share one index ``(effect, level)`` and live in one table, so an
-iteration is one row pass, one join and two scalar reductions; only those
-scalars reach the driver.
+iteration is one row pass, one join and two scalar reductions.
+
+Genre combination and debut year are functions of the movie, so "raise a
+genre, lower its movies" directions barely change the fit and a diagonal
+preconditioner resolves them slowly. When that nesting holds (checked on the
+data), the preconditioner solves the movie, genre and year block exactly:
+movie values are eliminated per movie, leaving one dense system over the
+genre and year levels. That system has one row per genre combination or
+year, a size set by the catalogue and checked against a fixed limit before
+it is collected and factorised on the driver; past the limit the fit keeps
+the diagonal preconditioner. Users and months keep the diagonal.
 
 Cross-validation: rows get a fold from a hash of their key. Every row is
 replicated once per fold it trains (``k - 1`` copies, tagged with the
@@ -24,6 +33,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +41,14 @@ from marquee.operators.effects import EFFECTS, EffectModel, Materialize, fit_eff
 from marquee.operators.joins import lookup
 
 MAX_ITERATIONS = 500
+# Version of the iteration's stored tables; part of their names, so copies
+# staged by an earlier version are never read back as this one's.
+SOLVER_VERSION = 2
+# Most genre and year levels (together) for the exact nested block; their
+# dense system is factorised on the driver.
+MAX_NESTED_LEVELS = 2000
+# The parent effect and the effects whose level is a function of its level.
+NESTED = ("movie", ("genres", "year"))
 # Stop when the residual norm falls below this share of the right-hand side's.
 TOLERANCE = 1e-11
 
@@ -99,13 +117,142 @@ def _by_effect(values: dict[str, float]) -> F.Column:
 
 
 def _residual_sums(state: DataFrame) -> tuple[dict[str, float], float, float]:
-    """Per-effect sum of r, and the totals of r*r and r*r/d."""
+    """Per-effect sum of r, and the totals of r*r and r*z (z the preconditioned r)."""
     got = state.groupBy("effect").agg(
         F.sum("r").alias("sr"), F.sum(F.col("r") * F.col("r")).alias("rr"),
-        F.sum(F.col("r") * F.col("r") / F.col("d")).alias("rd"),
+        F.sum(F.col("r") * F.col("z")).alias("rz"),
     ).collect()
     sums = {row["effect"]: float(row["sr"] or 0.0) for row in got}
-    return sums, sum(float(row["rr"] or 0.0) for row in got), sum(float(row["rd"] or 0.0) for row in got)
+    return sums, sum(float(row["rr"] or 0.0) for row in got), sum(float(row["rz"] or 0.0) for row in got)
+
+
+def _spd_inverse(matrix: np.ndarray) -> np.ndarray:
+    """Inverse of a symmetric positive definite matrix by Gauss-Jordan elimination.
+
+    Written with elementwise array operations only: multithreaded BLAS
+    routines can stall in a driver process that also hosts a Spark session.
+    The pivots of a positive definite matrix stay positive, so no pivoting.
+    """
+    size = matrix.shape[0]
+    work = np.concatenate([matrix.astype(float), np.eye(size)], axis=1)
+    for k in range(size):
+        work[k] = work[k] / work[k, k]
+        factors = work[:, k].copy()
+        factors[k] = 0.0
+        work -= np.multiply.outer(factors, work[k])
+    return work[:, size:]
+
+
+def _on_level(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+    """Join on ``level``, a null level matching null."""
+    r = right.withColumnRenamed("level", "__lv")
+    return left.join(r, left["level"].eqNullSafe(r["__lv"]), how).drop("__lv")
+
+
+class NestedBlock:
+    """Exact solve of the block of a parent effect and the effects nested in it.
+
+    With ``z`` the block's unknowns, the parent level ``m`` (``n`` rows) has
+    ``(n + lam) z_m + n * (sum of its children's z) = r_m``. Eliminating
+    ``z_m`` leaves, over the children's levels ("slots"), the symmetric
+    system ``S z_c = r_c - sum over parents of n r_m / (n + lam)`` with
+    ``S = diag(W + lam) + cross terms``, ``W`` summing ``w = n lam / (n + lam)``
+    over a slot's parents and the cross terms summing ``w`` over the parents
+    two slots share.
+    """
+
+    def __init__(self, spark, parent: str, children: Sequence[str], lam: float, nest: DataFrame, slots: DataFrame, inverse):
+        self.spark = spark
+        self.parent = parent
+        self.children = list(children)
+        self.lam = lam
+        self.nest = nest
+        self.slots = slots
+        self.inverse = inverse
+        self.size = inverse.shape[0]
+
+    @classmethod
+    def build(cls, design: DataFrame, state: DataFrame, effects, lam: float, materialize: Materialize, nested=NESTED):
+        """The block, or None when the levels are not nested or too many."""
+        parent, children = nested[0], list(nested[1])
+        names = [e for e, _ in effects]
+        if parent not in names or not all(c in names for c in children):
+            return None
+        spark = design.sparkSession
+        child_levels = state.where(F.col("effect").isin(children)).select("effect", "level")
+        if child_levels.count() > MAX_NESTED_LEVELS:
+            return None
+        # Bounded by the check just above.
+        found = child_levels.collect()
+        ordered = sorted(found, key=lambda r: (children.index(r["effect"]), r["level"] is None, r["level"] or ""))
+        slots = spark.createDataFrame(
+            [(r["effect"], r["level"], i) for i, r in enumerate(ordered)], "effect string, level string, slot int"
+        )
+        pi = names.index(parent)
+        combos = design.select(
+            F.col(f"__l{pi}").alias("level"), *[F.col(f"__l{names.index(c)}").alias(f"__c{j}") for j, c in enumerate(children)]
+        ).distinct()
+        combos = materialize("nest_combos", combos)
+        n_parent = state.where(F.col("effect") == parent).count()
+        if combos.count() != n_parent:
+            return None
+        nest = combos
+        for j, c in enumerate(children):
+            side = slots.where(F.col("effect") == c).select(F.col("level").alias(f"__c{j}"), F.col("slot").alias(f"s{j}"))
+            nest = nest.join(
+                F.broadcast(side.withColumnRenamed(f"__c{j}", "__k")),
+                nest[f"__c{j}"].eqNullSafe(F.col("__k")),
+            ).drop("__k", f"__c{j}")
+        counts = state.where(F.col("effect") == parent).select("level", "n")
+        nest = materialize("nest", _on_level(nest, counts).select("level", "n", *[f"s{j}" for j in range(len(children))]))
+        w = F.col("n") * F.lit(lam) / (F.col("n") + F.lit(lam))
+        size = len(ordered)
+        matrix = np.zeros((size, size))
+        k = len(children)
+        for j in range(k):
+            for row in nest.groupBy(f"s{j}").agg(F.sum(w).alias("w")).collect():
+                matrix[row[0], row[0]] += float(row["w"])
+            for i in range(j + 1, k):
+                # At most one row per pair of slots, so bounded by the slot limit.
+                for row in nest.groupBy(f"s{j}", f"s{i}").agg(F.sum(w).alias("w")).collect():
+                    matrix[row[0], row[1]] += float(row["w"])
+                    matrix[row[1], row[0]] += float(row["w"])
+        matrix[np.diag_indices(size)] += lam
+        return cls(spark, parent, children, lam, nest, slots, _spd_inverse(matrix))
+
+    def apply(self, state: DataFrame) -> DataFrame:
+        """``state`` plus ``z``: the block solved for its rows, ``r / d`` elsewhere."""
+        lam = F.lit(self.lam)
+        cols = state.columns
+        parents = _on_level(state.where(F.col("effect") == self.parent), self.nest.drop("n"))
+        t = F.col("n") * F.col("r") / (F.col("n") + lam)
+        kids = state.where(F.col("effect").isin(self.children)).join(
+            F.broadcast(self.slots.withColumnRenamed("effect", "__e").withColumnRenamed("level", "__lv")),
+            (F.col("effect") == F.col("__e")) & F.col("level").eqNullSafe(F.col("__lv")),
+        ).drop("__e", "__lv")
+        parts = [kids.select("slot", F.col("r").alias("v"))]
+        parts += [parents.select(F.col(f"s{j}").alias("slot"), (-t).alias("v")) for j in range(len(self.children))]
+        stacked = parts[0]
+        for part in parts[1:]:
+            stacked = stacked.unionByName(part)
+        rhs = np.zeros(self.size)
+        # One row per slot: bounded by the slot limit.
+        for row in stacked.groupBy("slot").agg(F.sum("v").alias("v")).collect():
+            rhs[row["slot"]] = float(row["v"] or 0.0)
+        z = (self.inverse * rhs[None, :]).sum(axis=1)
+        solved = self.spark.createDataFrame([(i, float(v)) for i, v in enumerate(z)], "slot int, zc double")
+        zsum = F.lit(0.0)
+        for j in range(len(self.children)):
+            parents = parents.join(
+                F.broadcast(solved.select(F.col("slot").alias(f"s{j}"), F.col("zc").alias(f"__z{j}"))), f"s{j}"
+            )
+            zsum = zsum + F.col(f"__z{j}")
+        parent_rows = parents.select(*cols, ((F.col("r") - F.col("n") * zsum) / (F.col("n") + lam)).alias("z"))
+        kid_rows = kids.join(F.broadcast(solved), "slot").select(*cols, F.col("zc").alias("z"))
+        others = state.where(~F.col("effect").isin([self.parent, *self.children])).select(
+            *cols, (F.col("r") / F.col("d")).alias("z")
+        )
+        return parent_rows.unionByName(kid_rows).unionByName(others)
 
 
 def fit_joint_ridge(
@@ -117,8 +264,13 @@ def fit_joint_ridge(
     label: str = "rating",
     max_iterations: int = MAX_ITERATIONS,
     tolerance: float = TOLERANCE,
+    nested=NESTED,
 ) -> EffectModel:
-    """Joint penalised least-squares effects at one lambda (> 0)."""
+    """Joint penalised least-squares effects at one lambda (> 0).
+
+    ``nested`` names a parent effect and the effects whose levels are a
+    function of its level, for the block preconditioner (None: diagonal only).
+    """
     if lam <= 0:
         raise ValueError("the joint fit needs lambda > 0 for a unique minimum")
     names = [e for e, _ in effects]
@@ -131,18 +283,25 @@ def fit_joint_ridge(
     state = materialize("state_init", state)
     sizes = {e: start.sizes[e] for e in names}
     n_rows = int(design.count())
+    block = NestedBlock.build(design, state, effects, lam, materialize, nested) if nested else None
+
+    def precondition(table: DataFrame) -> DataFrame:
+        if block is None:
+            return table.withColumn("z", F.col("r") / F.col("d"))
+        return block.apply(table)
+
     # r = b - A x
     ax = _matvec(design, state, effects, sizes)
     state = _join_index(state, ax).select(
         "effect", "level", "n", "d", "b", "x",
         (F.col("b") - F.col("ap") - F.lit(lam) * F.col("x")).alias("r"),
     )
-    state = materialize("state_0", state)
+    state = materialize("state_0", precondition(materialize("state_0_r", state)))
     b_norm = float(state.agg(F.sum(F.col("b") * F.col("b"))).first()[0] or 0.0) ** 0.5 or 1.0
-    sums, rr, rd = _residual_sums(state)
+    sums, rr, rz = _residual_sums(state)
     coarse = _coarse_solve(n_rows, sizes, lam, sums, names)
-    rz = rd + sum(coarse[e] * sums.get(e, 0.0) for e in names)
-    state = state.withColumn("p", F.col("r") / F.col("d") + _by_effect(coarse))
+    rz += sum(coarse[e] * sums.get(e, 0.0) for e in names)
+    state = state.withColumn("p", F.col("z") + _by_effect(coarse))
     for it in range(1, max_iterations + 1):
         if rr ** 0.5 < tolerance * b_norm or rz <= 0:
             break
@@ -155,12 +314,12 @@ def fit_joint_ridge(
             (F.col("x") + F.lit(alpha) * F.col("p")).alias("x"),
             (F.col("r") - F.lit(alpha) * F.col("ap")).alias("r"),
         )
-        stepped = materialize(f"state_{it}_x", stepped)
-        sums, rr, rd = _residual_sums(stepped)
+        stepped = materialize(f"state_{it}_x", precondition(stepped))
+        sums, rr, rz_new = _residual_sums(stepped)
         coarse = _coarse_solve(n_rows, sizes, lam, sums, names)
-        rz_new = rd + sum(coarse[e] * sums.get(e, 0.0) for e in names)
+        rz_new += sum(coarse[e] * sums.get(e, 0.0) for e in names)
         state = stepped.withColumn(
-            "p", F.col("r") / F.col("d") + _by_effect(coarse) + F.lit(rz_new / rz) * F.col("p")
+            "p", F.col("z") + _by_effect(coarse) + F.lit(rz_new / rz) * F.col("p")
         )
         rz = rz_new
     model = EffectModel(mu=float(mu), lambdas=[lam])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from marquee.operators.effects import EffectModel, rmse, stepwise_scores as _stepwise
 from marquee.operators.histogram import histogram
 from marquee.operators.joins import lookup
-from marquee.operators.ridge import cross_validated_curve, fit_joint_ridge
+from marquee.operators.ridge import SOLVER_VERSION, cross_validated_curve, fit_joint_ridge
 from marquee.plans.analysis import (
     DEFAULT_LAMBDA,
     OBJECTIVE_RMSE,
@@ -275,7 +275,7 @@ def rating_model_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
 def joint_ridge_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Effects minimising the penalised squared error jointly (lambda 5, train mean fixed)."""
     a = _a(spark, tables_dir)
-    tag = fingerprint_text(f"joint_{DEFAULT_LAMBDA}_{a.mu!r}")
+    tag = fingerprint_text(f"joint_v{SOLVER_VERSION}_{DEFAULT_LAMBDA}_{a.mu!r}")
 
     def materialize(name: str, table: DataFrame) -> DataFrame:
         return a.stage(f"{tag}/{name}", lambda: table)
