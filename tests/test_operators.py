@@ -19,7 +19,7 @@ from marquee.operators.catalog import merge_catalog, merge_pair_state, pair_stat
 from marquee.operators.cleaning import clean_ratings
 from marquee.operators.effects import EFFECTS, fit_effects
 from marquee.operators.histogram import histogram
-from marquee.operators.ridge import fit_joint_ridge
+from marquee.operators.ridge import NESTED, fit_joint_ridge
 from marquee.sources.delimited import parse_movie_lines, parse_rating_lines
 
 RATING_SCHEMA = "userId int, movieId int, rating double, timestamp long"
@@ -149,7 +149,12 @@ def _effect_rows(spark, n_rows: int, seed: int):
     return rows, spark.createDataFrame(rows, schema)
 
 
-def test_joint_ridge_solves_the_normal_equations(spark, tmp_path):
+@pytest.mark.parametrize(
+    "nested",
+    [NESTED, None, ("user", ("genres", "year"))],
+    ids=["movie-block", "diagonal", "nesting-does-not-hold"],
+)
+def test_joint_ridge_solves_the_normal_equations(spark, tmp_path, nested):
     rows, df = _effect_rows(spark, 60, seed=7)
     lam = 5.0
     mu = sum(r[2] for r in rows) / len(rows)
@@ -164,7 +169,7 @@ def test_joint_ridge_solves_the_normal_equations(spark, tmp_path):
             x[i, pos[(e, None if v is None else str(v))]] = 1.0
     y = np.array([r[2] for r in rows]) - mu
     exact = np.linalg.solve(x.T @ x + lam * np.eye(len(columns)), x.T @ y)
-    model = fit_joint_ridge(df, mu, lam, _stager(spark, tmp_path))
+    model = fit_joint_ridge(df, mu, lam, _stager(spark, tmp_path), nested=nested)
     got = {(r["effect"], r["level"]): r["value"] for r in model.long_form().collect()}
     assert len(got) == len(columns) and len(keys) == 5
     for c, j in pos.items():
