@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import packing, quality, sharding, simhash, token_files, toxicity
+from marquee.llm import decontamination, line_dedup, packing, personal_data, quality, sharding, simhash, token_files, toxicity
 from marquee.llm.tables import new_folder, table
 from marquee.llm.tokenizing import tokenizer_text
 
@@ -65,3 +65,26 @@ def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long"), F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, how many of its words lie in ten-word passages of the benchmark, and from which items."""
+    found = decontamination.leaks(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"), window=10)
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents' texts without later copies of repeated runs of lines."""
+    found = line_dedup.without_copied_lines(table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return found.withColumnRenamed("_lines_removed", "lines_removed")
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and places of personal data in every document."""
+    found = personal_data.personal_data(table(spark, tables_dir, "documents"))
+    counts = [F.size(F.filter("base", lambda s, k=kind: s.kind == k)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    base = F.sha2(personal_data.listed("base").cast("binary"), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, base, personal_data.listed("spans").alias("spans"))

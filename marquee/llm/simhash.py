@@ -19,7 +19,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -51,15 +51,18 @@ def fingerprint(text: bytes, shingle: int = 4) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
-    """(doc_id, fingerprint) of every whole text; the fingerprint is a long with the same 64 bits. Null texts have no words."""
+    """(doc_id, _text, fingerprint) of every whole text, ``_text`` its hash; the fingerprint is a long with the same 64 bits.
+
+    Null texts have no words.
+    """
 
     def made(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.array([fingerprint(t.as_py() or b"", shingle) for t in batch.column("text")], np.uint64).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found)], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("_text"), pa.array(found)], ["doc_id", "_text", "fingerprint"])
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    return texts.mapInArrow(made, "doc_id long, fingerprint long")
+    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("_text"), F.col("text").cast("binary"))
+    return texts.mapInArrow(made, "doc_id long, _text long, fingerprint long")
 
 
 @lru_cache(maxsize=1)
@@ -137,31 +140,30 @@ def near_links(prints: DataFrame, bits: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 4, bits: int = 4) -> DataFrame:
-    """(doc_id, fingerprint, component_id) of every document.
+    """(doc_id, _text, fingerprint, component_id, kept) of every document.
 
     Documents whose fingerprints differ in at most ``bits`` bits are linked, and
     component_id is the smallest doc_id that links lead to. Documents without words
     have fingerprint 0 and are linked like any other. A missing doc_id never becomes a
-    component_id unless the whole component lacks one.
+    component_id unless the whole component lacks one. ``kept`` marks one document of each
+    component, the first by doc_id; rows that repeat it, text and all, are the same document.
     """
     if bits >= 2 * len(PARTS):
         raise ValueError("anchors are laid out for up to 5 bits")
     found = stored(fingerprints(docs, shingle), "fingerprints")
-    first = stored(found.groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc_id")), "distinct-fingerprints")
-    roots = connected(near_links(first.select("fingerprint"), bits), "links")
-    of = first.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", "first_doc_id", F.coalesce("root", "fingerprint").alias("root")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_text")).alias("first")
+    prints = stored(found.groupBy("fingerprint").agg(first), "distinct-fingerprints")
+    roots = connected(near_links(prints.select("fingerprint"), bits), "links")
+    of = prints.join(roots, F.col("fingerprint") == F.col("node"), "left").select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
+    least = of.groupBy("root").agg(F.min("first").alias("least"))
+    components = of.join(least, "root").select(F.col("fingerprint").alias("_of"), "least")
+    kept = F.col("doc_id").eqNullSafe(F.col("least.doc_id")) & (F.col("_text") == F.col("least._text"))
+    return found.join(components, F.col("fingerprint") == F.col("_of")).select(
+        "doc_id", "_text", "fingerprint", F.col("least.doc_id").alias("component_id"), kept.alias("kept")
     )
-    least = of.groupBy("root").agg(F.min("first_doc_id").alias("component_id"))
-    components = of.join(least, "root").select(F.col("fingerprint").alias("_of"), "component_id")
-    return found.join(components, F.col("fingerprint") == F.col("_of")).select("doc_id", "fingerprint", "component_id")
 
 
 def keep_first(docs: DataFrame, shingle: int = 4, bits: int = 4) -> DataFrame:
-    """One document of each group of near-duplicates, the one with the smallest doc_id, with its columns as they were.
-
-    Rows that share this doc_id are copies of each other or not; the one with the smallest text stays.
-    """
-    found = near_duplicates(docs, shingle, bits).filter("doc_id <=> component_id").select(F.col("doc_id").alias("_kept")).distinct()
-    kept = docs.join(found, docs["doc_id"].eqNullSafe(F.col("_kept"))).drop("_kept")
-    return kept.withColumn("_nth", F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))).filter("_nth = 1").drop("_nth")
+    """One document of each group of near-duplicates, the first by doc_id, with its columns as they were."""
+    kept = near_duplicates(docs, shingle, bits).filter("kept").select(F.col("doc_id").alias("_doc_id"), F.col("_text").alias("_of")).distinct()
+    return docs.join(kept, docs["doc_id"].eqNullSafe(F.col("_doc_id")) & (F.xxhash64(docs["text"]) == F.col("_of")), "left_semi")
