@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import decontamination, line_dedup, packing, personal_data, quality, sharding, simhash, token_files, toxicity
+from marquee.llm import decontamination, line_dedup, packing, personal_data, quality, repeated_text, sharding, simhash, token_files, toxicity
 from marquee.llm.tables import new_folder, table
 from marquee.llm.tokenizing import tokenizer_text
 
@@ -88,3 +88,9 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = [F.size(F.filter("base", lambda s, k=kind: s.kind == k)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
     base = F.sha2(personal_data.listed("base").cast("binary"), 256).alias("base_sha256")
     return found.select("doc_id", *counts, base, personal_data.listed("spans").alias("spans"))
+
+
+def repeated_text_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document is left without the 50-byte strings that earlier documents have."""
+    found = repeated_text.without_repeats(table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -78,7 +78,9 @@ def write_token_files(
             found = [packed(t, size)[1] for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_pydict({"ids": pa.array(found, pa.binary())})
 
-    few = texts.orderBy(F.xxhash64("doc_id"), "text").limit(sample_documents)
+    share = min(1.0, 2 * sample_documents / max(1, texts.count()))  # so that tasks offer the driver few more than it takes
+    few = texts.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    few = few.orderBy(F.xxhash64("doc_id"), "text").limit(sample_documents)
     dictionary = train_dictionary([r[0] for r in few.mapInArrow(sampled, "ids binary").collect()], dictionary_bytes)
     name = hashlib.sha256(dictionary).hexdigest()
 

@@ -22,6 +22,8 @@ UNUSUAL_SPACE = re.compile(r"[^\S \n\t\r]")
 # Anything but single blanks and line ends between words, or a character that the quick cut uses.
 NOT_PLAIN = re.compile(r"[^\S \n]|\x00")
 LONGEST_STORED = 48
+LETTERS = [chr(c) for c in (*range(65, 91), *range(97, 123), *range(0xC0, 0x100)) if chr(c).isalpha()]
+LATIN = re.compile(f" ?[{''.join(LETTERS)}]+")
 
 
 class WordEncoder(dict):
@@ -31,7 +33,7 @@ class WordEncoder(dict):
     memory stays bounded however many words a corpus has.
     """
 
-    def __init__(self, tokenizer_json: str, max_words: int = 1_000_000):
+    def __init__(self, tokenizer_json: str, max_words: int = 1_500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
         from tokenizers import Tokenizer
 
@@ -39,10 +41,19 @@ class WordEncoder(dict):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.max_words = max_words
+        self.spelling = self.learn_spelling()
+
+    def learn_spelling(self) -> dict[int, str]:
+        """How the tokenizer writes each letter of Latin words, and the blank before them, for its merges."""
+        rules, before = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        written = lambda t: "".join(x for x, _ in before.pre_tokenize_str(rules.normalize_str(t) if rules else t))
+        return {ord(c): written(c) for c in LETTERS} | {32: written(" a")[: -len(written("a"))]}
 
     def __missing__(self, word: str) -> bytes:
         if word[-1:] in (",", ".") and word[-2:-1].isalpha():  # a mark after a letter is a word of its own
             ids = self[word[:-1]] + self[word[-1]]
+        elif LATIN.fullmatch(word):  # one word for sure: only merges are left to do
+            ids = array("I", [t.id for t in self.tokenizer.model.tokenize(word.translate(self.spelling))]).tobytes()
         else:
             ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
         if len(word) <= LONGEST_STORED:
