@@ -85,7 +85,8 @@ def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and places of personal data in every document."""
     found = personal_data.personal_data(table(spark, tables_dir, "documents"))
-    counts = [F.size(F.filter("base", lambda s, k=kind: s.kind == k)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    number = lambda kind: F.size(F.filter("base", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+    counts = [number(kind) for kind in personal_data.KINDS]
     base = F.sha2(personal_data.listed("base").cast("binary"), 256).alias("base_sha256")
     return found.select("doc_id", *counts, base, personal_data.listed("spans").alias("spans"))
 

@@ -145,6 +145,14 @@ def read(table: pa.Table, name: str, kind: type) -> list[np.ndarray]:
     return [np.frombuffer(x.as_py(), kind) for x in table.column(name)]
 
 
+def later_than_first(doc: np.ndarray, trigger: np.ndarray, phrase: np.ndarray) -> np.ndarray:
+    """For rows sorted by phrase: whether an earlier document has the same phrase."""
+    if not len(doc):
+        return np.zeros(0, bool)
+    new = np.concatenate(([True], (phrase[1:] != phrase[:-1]) | (trigger[1:] != trigger[:-1])))
+    return doc > np.minimum.reduceat(doc, np.flatnonzero(new))[np.cumsum(new) - 1]
+
+
 def send_phrases(texts: DataFrame, buckets: int, crowded: np.ndarray) -> DataFrame:
     """Packed phrases by bucket of their triggers. Copies of a phrase inside one batch are settled here."""
 
@@ -158,12 +166,10 @@ def send_phrases(texts: DataFrame, buckets: int, crowded: np.ndarray) -> DataFra
             doc = np.repeat(np.arange(len(found), dtype=np.int32), sizes)
             nth = np.concatenate([np.arange(n, dtype=np.int32) for n in sizes])
             trigger, phrase = (np.concatenate([x[k] for x in found]) for k in (2, 3))
-            order = np.lexsort((doc_ids[doc], phrase, trigger))
+            order = np.argsort(phrase)
             doc, nth, trigger, phrase = doc[order], nth[order], trigger[order], phrase[order]
-            new = np.concatenate(([True], (trigger[1:] != trigger[:-1]) | (phrase[1:] != phrase[:-1])))
-            earliest = doc_ids[doc][new][np.cumsum(new) - 1]
-            copied = doc_ids[doc] > earliest
-            of = (trigger % np.uint64(buckets)).astype(np.int32)
+            copied = later_than_first(doc_ids[doc], trigger, phrase)
+            of = (trigger % np.uint64(buckets)).astype(np.uint16 if buckets < 1 << 16 else np.int32)
             by_bucket = np.argsort(of, kind="stable")
             for rows in np.split(by_bucket, np.flatnonzero(np.diff(of[by_bucket])) + 1):
                 mine, theirs = rows[~copied[rows]], rows[copied[rows]]
@@ -181,38 +187,50 @@ def settle_phrases(bucket: pa.Table) -> pa.Table:
     docs = read(bucket, "docs", np.int64)
     doc = np.concatenate([d[x] for d, x in zip(docs, read(bucket, "doc", np.int32), strict=True)])
     nth, trigger, phrase = (np.concatenate(read(bucket, c, k)) for c, k in (("nth", np.int32), ("trigger", np.uint32), ("phrase", np.uint64)))
-    order = np.lexsort((doc, phrase, trigger))
+    order = np.argsort(phrase)
     doc, nth, trigger, phrase = doc[order], nth[order], trigger[order], phrase[order]
-    other = np.concatenate(([True], trigger[1:] != trigger[:-1])) if len(doc) else np.zeros(0, bool)
-    new = other | np.concatenate(([True], phrase[1:] != phrase[:-1])) if len(doc) else other
-    copied, open_ = np.zeros(len(doc), bool), np.zeros(len(doc), bool)
-    if len(doc):
-        copied = doc > doc[new][np.cumsum(new) - 1]
-        group, begins = np.cumsum(other) - 1, np.flatnonzero(other)
-        several = np.minimum.reduceat(doc, begins) < np.maximum.reduceat(doc, begins)
-        open_ = ~copied & (several & (np.add.reduceat(new, begins, dtype=np.int64) > 1))[group]
+    copied = later_than_first(doc, trigger, phrase)
+    # Of what is left, triggers with different phrases in different documents are open.
+    left = np.flatnonzero(~copied)
+    left = left[np.argsort(trigger[left])]
+    open_ = left[:0]
+    if len(left):
+        other = np.concatenate(([True], trigger[left[1:]] != trigger[left[:-1]]))
+        begins = np.flatnonzero(other)
+        differ = lambda x: np.minimum.reduceat(x[left], begins) < np.maximum.reduceat(x[left], begins)
+        open_ = left[(differ(doc) & differ(phrase))[np.cumsum(other) - 1]]
     settled = np.concatenate([doc[copied], *(d[x] for d, x in zip(docs, read(bucket, "copied_doc", np.int32), strict=True))])
     rows = [*by_document(settled, copied=np.concatenate([nth[copied], *read(bucket, "copied", np.int32)])), *by_document(doc[open_], open=nth[open_])]
     return pa.Table.from_batches([batch_of(rows, JUDGED)], JUDGED)
 
 
+def stretches(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """start, start + 1, ... for ``size`` places each, one stretch after the other."""
+    return np.repeat(start - (np.cumsum(size) - size), size) + np.arange(size.sum())
+
+
 def send_strings(texts: DataFrame, buckets: int, crowded: np.ndarray) -> DataFrame:
     """The dictionary: the bytes of all open phrases, by bucket of their triggers."""
 
     def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            doc_ids, waiting = ids_of(batch), {}
+            doc_ids, found = ids_of(batch), []
             for k, (packed, open_) in enumerate(zip(batch.column("packed"), batch.column("open").to_pylist(), strict=True)):
                 text = zstandard.decompress(packed.as_py())
                 start, strings, trigger, _ = phrases(text, crowded)
                 which = np.concatenate([np.frombuffer(x, np.int32) for x in open_])
-                for p in which[which < len(start)].tolist():
-                    a, n, t = int(start[p]), int(strings[p]), int(trigger[p])
-                    waiting.setdefault(t % buckets, []).append((k, a, n, text[a : a + n + LENGTH - 1]))
-            for bucket, rows in waiting.items():
-                doc, start, strings, data = zip(*rows, strict=True)
-                docs, index = np.unique(np.array(doc), return_inverse=True)
-                yield batch_of([{"bucket": bucket, "docs": doc_ids[docs], "doc": index.astype(np.int32), "start": np.array(start, np.int64), "strings": np.array(strings, np.uint8), "bytes": b"".join(data)}], STRINGS)
+                which = which[which < len(start)]
+                data = np.frombuffer(text, np.uint8)[stretches(start[which], strings[which] + LENGTH - 1)]
+                found.append((np.full(len(which), k, np.int32), start[which], strings[which], trigger[which] % np.uint64(buckets), data))
+            if not found:
+                continue
+            doc, start, strings, of, data = (np.concatenate(x) for x in zip(*found, strict=True))
+            begins = np.cumsum(strings + LENGTH - 1) - (strings + LENGTH - 1)
+            order = np.argsort(of, kind="stable")
+            for rows in np.split(order, np.flatnonzero(np.diff(of[order])) + 1) if len(order) else ():
+                docs, index = np.unique(doc[rows], return_inverse=True)
+                some = data[stretches(begins[rows], strings[rows] + LENGTH - 1)]
+                yield batch_of([{"bucket": int(of[rows[0]]), "docs": doc_ids[docs], "doc": index.astype(np.int32), "start": start[rows], "strings": strings[rows].astype(np.uint8), "bytes": some}], STRINGS)
 
     return texts.mapInArrow(sent, sql(STRINGS))
 
@@ -223,13 +241,19 @@ def settle_strings(bucket: pa.Table) -> pa.Table:
     start, strings = np.concatenate(read(bucket, "start", np.int64)), np.concatenate(read(bucket, "strings", np.uint8)).astype(np.int64)
     data = np.concatenate(read(bucket, "bytes", np.uint8))
     sizes = strings + LENGTH - 1
-    inside = np.arange(strings.sum()) - np.repeat(np.cumsum(strings) - strings, strings)
-    suffixes = np.lib.stride_tricks.sliding_window_view(data, LENGTH)[np.repeat(np.cumsum(sizes) - sizes, strings) + inside]
-    group = np.unique(np.ascontiguousarray(suffixes).view(f"S{LENGTH}").ravel(), return_inverse=True)[1]
-    doc, start = np.repeat(doc, strings), np.repeat(start, strings) + inside
-    earliest = np.full(group.max() + 1, LAST)
-    np.minimum.at(earliest, group, doc)
-    copied = doc > earliest[group]
+    at = stretches(np.cumsum(sizes) - sizes, strings)
+    doc, start = np.repeat(doc, strings), stretches(start, strings)
+    suffixes = np.lib.stride_tricks.sliding_window_view(data, LENGTH)
+    # Equal suffixes agree in these bytes, too, so a share at a time can be sorted.
+    share = (data[at].astype(np.uint16) * 7 + data[at + LENGTH // 2] * np.uint16(5) + data[at + LENGTH - 1]) % 16
+    copied = np.zeros(len(at), bool)
+    for k in range(16):
+        some = np.flatnonzero(share == k)
+        if len(some):
+            group = np.unique(suffixes[at[some]].view(f"S{LENGTH}").ravel(), return_inverse=True)[1]
+            earliest = np.full(group.max() + 1, LAST)
+            np.minimum.at(earliest, group, doc[some])
+            copied[some] = doc[some] > earliest[group]
     return pa.Table.from_batches([batch_of([*by_document(doc[copied], open=start[copied])], JUDGED)], JUDGED)
 
 
