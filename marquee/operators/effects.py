@@ -23,7 +23,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.operators.joins import BROADCAST_ROW_LIMIT, lookup
+from marquee.operators.joins import broadcast_rows, lookup
 
 # (effect name, key column), in fitting order.
 EFFECTS: list[tuple[str, str]] = [
@@ -79,8 +79,8 @@ class EffectModel:
         out = rows
         for name, key, table in self.tables[: upto if upto is not None else len(self.tables)]:
             cols = [F.col(value_col(s)).alias(f"{name}_{s}") for s in range(self.slots)]
-            small = self.sizes.get(name, BROADCAST_ROW_LIMIT + 1) <= BROADCAST_ROW_LIMIT
             side = table.select(*self.by, key, *cols)
+            small = name in self.sizes and self.sizes[name] <= broadcast_rows(side)
             out = lookup(out, side, self.by + [key], broadcast=small)
         return out
 

@@ -6,19 +6,29 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DatetimeType, NumericType
 
-# A lookup side is broadcast only when its row count is at most this; above
+# A lookup side is broadcast only when it takes at most so many bytes; above
 # it the planner picks a shuffle join (adaptive execution still may broadcast
 # at run time, and splits skewed partitions of the large side).
-BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_BYTES = 128 << 20
+# Assumed bytes of a value whose size its type does not fix, and of any other.
+TEXT_BYTES, VALUE_BYTES = 64, 16
 
 
-def checked_broadcast(small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``small`` with a broadcast hint when it has at most ``max_rows`` rows.
+def broadcast_rows(small: DataFrame) -> int:
+    """Most rows that ``small`` may have for a broadcast, by the width of its columns."""
+    width = sum(VALUE_BYTES if isinstance(f.dataType, (NumericType, DatetimeType, BooleanType)) else TEXT_BYTES for f in small.schema)
+    return BROADCAST_BYTES // max(1, width)
+
+
+def checked_broadcast(small: DataFrame) -> DataFrame:
+    """``small`` with a broadcast hint when its rows, at their width, take at most ``BROADCAST_BYTES``.
 
     Counting runs one job; call it on lookup tables that are already staged
     or cheap to scan.
     """
+    max_rows = broadcast_rows(small)
     if small.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(small)
     return small

@@ -322,6 +322,8 @@ def fit_joint_ridge(
             "p", F.col("z") + _by_effect(coarse) + F.lit(rz_new / rz) * F.col("p")
         )
         rz = rz_new
+    if rr ** 0.5 >= tolerance * b_norm and rz > 0:
+        raise RuntimeError(f"the joint fit has not converged after {max_iterations} iterations")
     model = EffectModel(mu=float(mu), lambdas=[lam])
     types = {f.name: f.dataType for f in rows.schema.fields}
     for e, key in effects:

@@ -59,10 +59,13 @@ class RatingAnalysis:
 
     @classmethod
     def open(cls, spark: SparkSession, tables_dir: str) -> "RatingAnalysis":
-        """Shared instance per session and folder, so scalars are computed once."""
-        k = (id(spark), tables_dir.rstrip("/"))
-        if k not in _OPEN:
-            _OPEN[k] = cls(spark, tables_dir)
+        """Shared instance per session and folder, so scalars are computed once.
+
+        New or rewritten input files make a new one.
+        """
+        k, fresh = (id(spark), tables_dir.rstrip("/")), cls(spark, tables_dir)
+        if k not in _OPEN or _OPEN[k].key != fresh.key:
+            _OPEN[k] = fresh
         return _OPEN[k]
 
     def stage(self, name: str, build, partition_by=()) -> DataFrame:
@@ -187,5 +190,6 @@ def fingerprint_text(text: str) -> str:
     return hashlib.sha1(text.encode("utf-8")).hexdigest()[:12]
 
 
-def scaled_min_n(rows_count: int, share: float) -> int:
-    return int(math.ceil(share * rows_count))
+def scaled_min_n(rows_count: int, share: float, most: int) -> int:
+    """Least group size for a report: ``most``, or a share of the rows where that is less."""
+    return min(most, math.ceil(share * rows_count))

@@ -232,7 +232,7 @@ GENRE_INTERVAL_SQL = WITH_SPLITS + """,
 g AS (SELECT genres, count(*) AS n, avg(rating) AS avg,
              CASE WHEN count(*) > 1 THEN stddev_samp(rating) / sqrt(count(*)) END AS se
       FROM dev GROUP BY genres
-      HAVING count(*) >= (SELECT ceil(CAST(0.011 AS DOUBLE) * count(*)) FROM dev))
+      HAVING count(*) >= (SELECT least(100000, ceil(CAST(0.011 AS DOUBLE) * count(*))) FROM dev))
 SELECT genres, n, avg, se, avg - 2 * se AS lower, avg + 2 * se AS upper,
        CAST(row_number() OVER (ORDER BY avg ASC, genres ASC NULLS LAST) AS INTEGER) AS rank
 FROM g"""
@@ -241,12 +241,12 @@ SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, title ASC NULLS LAST) AS
 FROM dev GROUP BY title ORDER BY rank LIMIT 10"""
 TOP_HIGHEST_RATED_SQL = WITH_SPLITS + """,
 g AS (SELECT title, count(*) AS n, avg(rating) AS average_rating FROM dev GROUP BY title
-      HAVING count(*) >= (SELECT ceil(CAST(0.002 AS DOUBLE) * count(*)) FROM dev))
+      HAVING count(*) >= (SELECT least(1000, ceil(CAST(0.002 AS DOUBLE) * count(*))) FROM dev))
 SELECT CAST(row_number() OVER (ORDER BY average_rating DESC, title ASC NULLS LAST) AS INTEGER) AS rank, title, n, average_rating
 FROM g ORDER BY rank LIMIT 10"""
 POPULAR_TITLE_ROWS_SQL = WITH_SPLITS + """,
 g AS (SELECT title, count(*) AS title_n FROM dev GROUP BY title
-      HAVING count(*) >= (SELECT ceil(CAST(0.002 AS DOUBLE) * count(*)) FROM dev))
+      HAVING count(*) >= (SELECT least(1000, ceil(CAST(0.002 AS DOUBLE) * count(*))) FROM dev))
 SELECT d.userId, d.movieId, d."timestamp", d.rating, d.title, g.title_n
 FROM dev d JOIN g ON d.title IS NOT DISTINCT FROM g.title"""
 TITLE_RATING_STATS_SQL = WITH_SPLITS + """

@@ -20,11 +20,10 @@ from marquee.operators.smooth import loess
 from marquee.operators.split import COVER_KEYS
 from marquee.plans.analysis import RatingAnalysis, scaled_min_n
 
-# Group-size thresholds in proportion to the dev rows: a title needs 0.2% of
-# the ratings, a genre combination 1.1% (1,000 and 100,000 of the original
-# nine million).
-TITLE_SHARE = 0.002
-GENRE_SHARE = 0.011
+# Least group sizes: a title needs 1,000 dev ratings and a genre combination
+# 100,000; on small tables 0.2% and 1.1% of all dev ratings are enough.
+TITLE_MIN_N, TITLE_SHARE = 1_000, 0.002
+GENRE_MIN_N, GENRE_SHARE = 100_000, 0.011
 
 
 def _a(spark: SparkSession, tables_dir: str) -> RatingAnalysis:
@@ -167,26 +166,26 @@ def _dev_rows(a: RatingAnalysis) -> int:
     return a.dev.count()
 
 
-def genre_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mean ± 2 standard errors per genre combination holding 1.1% of dev ratings."""
+def genre_interval(spark: SparkSession, tables_dir: str, min_n: int | None = None) -> DataFrame:
+    """Mean ± 2 standard errors per genre combination with at least ``min_n`` dev ratings."""
     a = _a(spark, tables_dir)
-    return describe.mean_interval(a.dev, "genres", scaled_min_n(_dev_rows(a), GENRE_SHARE))
+    return describe.mean_interval(a.dev, "genres", min_n or scaled_min_n(_dev_rows(a), GENRE_SHARE, GENRE_MIN_N))
 
 
 def top_most_rated(spark: SparkSession, tables_dir: str) -> DataFrame:
     return describe.top_most_rated(_a(spark, tables_dir).dev, "title", 10)
 
 
-def top_highest_rated(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ten best-rated titles among those holding 0.2% of dev ratings."""
+def top_highest_rated(spark: SparkSession, tables_dir: str, min_n: int | None = None, k: int = 10) -> DataFrame:
+    """The ``k`` best-rated titles among those with at least ``min_n`` dev ratings."""
     a = _a(spark, tables_dir)
-    return describe.top_highest_rated(a.dev, scaled_min_n(_dev_rows(a), TITLE_SHARE), "title", 10)
+    return describe.top_highest_rated(a.dev, min_n or scaled_min_n(_dev_rows(a), TITLE_SHARE, TITLE_MIN_N), "title", k)
 
 
-def popular_title_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Dev rows of titles holding 0.2% of dev ratings, with the title's size."""
+def popular_title_rows(spark: SparkSession, tables_dir: str, min_n: int | None = None) -> DataFrame:
+    """Dev rows of titles with at least ``min_n`` dev ratings, with the title's size."""
     a = _a(spark, tables_dir)
-    rows = describe.rows_of_large_groups(a.dev, scaled_min_n(_dev_rows(a), TITLE_SHARE), "title")
+    rows = describe.rows_of_large_groups(a.dev, min_n or scaled_min_n(_dev_rows(a), TITLE_SHARE, TITLE_MIN_N), "title")
     return rows.select("userId", "movieId", "timestamp", "rating", "title", "title_n")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -41,9 +42,19 @@ def hadoop_fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(conf), jpath
 
 
-def path_signature(spark: SparkSession, path: str) -> str:
-    """Size, file count and modification time of a file or folder, as text."""
+def files_of(spark: SparkSession, path: str) -> list[tuple[int, str, int]]:
+    """(modification time, path, size) of a file, or of all files in a folder, the oldest first."""
     fs, jpath = hadoop_fs(spark, path)
-    status = fs.getFileStatus(jpath)
-    summary = fs.getContentSummary(jpath)
-    return f"{path}:{summary.getLength()}:{summary.getFileCount()}:{status.getModificationTime()}"
+    found, folders = [], [jpath]
+    while folders:
+        for status in fs.listStatus(folders.pop()):
+            if status.isDirectory():
+                folders.append(status.getPath())
+            else:
+                found.append((status.getModificationTime(), status.getPath().toString(), status.getLen()))
+    return sorted(found)
+
+
+def path_signature(spark: SparkSession, path: str) -> str:
+    """Text that changes when any file under ``path`` is added, removed or rewritten."""
+    return f"{path}:{hashlib.sha1(repr(files_of(spark, path)).encode()).hexdigest()}"

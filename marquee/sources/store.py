@@ -13,21 +13,31 @@ from __future__ import annotations
 import hashlib
 import uuid
 from collections.abc import Callable, Iterable
+from functools import lru_cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.session import hadoop_fs, path_signature, shared_folder
 
-# Bump when a stage's output format or semantics change, so older staged
-# copies are not mistaken for current ones.
-STAGE_FORMAT = "1"
+# Subpackages whose code decides what staged tables hold.
+STAGED_BY = ("functions", "operators", "plans", "sources", "streaming")
+
+
+@lru_cache(maxsize=1)
+def code_digest() -> str:
+    """Digest of the package's source, so that copies staged by other code are not taken for current ones."""
+    root = Path(__file__).resolve().parents[1]
+    files = sorted(p for p in root.rglob("*.py") if p.relative_to(root).parts[0] in STAGED_BY)
+    return hashlib.sha1(b"".join(p.read_bytes() for p in files)).hexdigest()
+
 
 
 def fingerprint(spark: SparkSession, paths: Iterable[str], *params: object) -> str:
-    """Short digest of input files (size, count, mtime) and parameters."""
+    """Short digest of the input files, the parameters and the code that uses them."""
     parts = [path_signature(spark, p) for p in paths]
     parts += [repr(p) for p in params]
-    parts.append(STAGE_FORMAT)
+    parts.append(code_digest())
     return hashlib.sha1("|".join(parts).encode("utf-8")).hexdigest()[:16]
 
 

@@ -23,7 +23,7 @@ from marquee.functions.time import nearest_month_start, utc_month_start
 from marquee.operators.cleaning import RATING_KEY, is_late, is_valid
 from marquee.operators.features import parse_titles
 from marquee.operators.joins import lookup
-from marquee.session import shared_folder
+from marquee.session import files_of, shared_folder
 from marquee.sources.archives import DEFAULT_MEMBER, member_lines
 from marquee.sources.delimited import parse_rating_lines
 from marquee.sources.store import fingerprint
@@ -43,17 +43,18 @@ FILES_PER_BATCH = 1
 def _stream(spark: SparkSession, tables_dir: str, name: str, spec: dict) -> DataFrame:
     path = table_path(tables_dir, name)
     schema = spark.read.parquet(path).schema
-    raw = (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFilesPerTrigger", FILES_PER_BATCH)
-        .parquet(tables_dir)
-    )
+    # A stream takes a folder or a pattern; this pattern fits the table whether it is one file or a folder of them.
+    raw = spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(f"{path[:-1]}[{path[-1]}]")
     return conform(raw, spec, name)
 
 
 def _job_folder(spark: SparkSession, tables_dir: str, job: str, inputs: list[str]) -> str:
-    key = fingerprint(spark, [table_path(tables_dir, t) for t in inputs], job)
+    """The job's folder for these tables, the same as files are added to them.
+
+    A table is known by its path and its oldest file; one that was replaced starts anew.
+    """
+    tables = [(t, files_of(spark, table_path(tables_dir, t))[:1]) for t in inputs]
+    key = fingerprint(spark, [], job, tables)
     return f"{shared_folder(spark)}/marquee-streams/{job}-{key}"
 
 
