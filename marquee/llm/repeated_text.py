@@ -65,23 +65,11 @@ def phrases(text: bytes, crowded: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
 
     A phrase with a trigger in ``crowded`` is returned string by string, each its own trigger.
     """
-    parts = [phrases_of_block(text[at : at + BLOCK], at) for at in range(0, max(1, len(text) - LENGTH + 1), BLOCK - LENGTH + 1)]
-    start, strings, trigger, phrase = (np.concatenate(x) for x in zip(*parts, strict=True))
-    common = np.isin(trigger, crowded) if len(crowded) else np.zeros(len(trigger), bool)
-    if common.any():
-        single = np.repeat(start[common], strings[common])
-        single += np.arange(len(single)) - np.repeat(np.cumsum(strings[common]) - strings[common], strings[common])
-        own = np.array([hash_of(text[s : s + LENGTH]) for s in single.tolist()], np.uint64)
-        start, strings = np.concatenate((start[~common], single)), np.concatenate((strings[~common], np.ones(len(single), np.int64)))
-        trigger, phrase = np.concatenate((trigger[~common], own)), np.concatenate((phrase[~common], own))
-    return start, strings, trigger, phrase
-
+    parts = [phrases_of_block(text[at : at + BLOCK], at, crowded) for at in range(0, max(1, len(text) - LENGTH + 1), BLOCK - LENGTH + 1)]
+    return parts[0] if len(parts) == 1 else tuple(np.concatenate(x) for x in zip(*parts, strict=True))
 
-def hash_of(string: bytes) -> int:
-    return int(mixed((byte_values()[np.frombuffer(string, np.uint8)] * powers(False)[: len(string)]).sum(keepdims=True))[0])
 
-
-def phrases_of_block(text: bytes, first: int) -> tuple[np.ndarray, ...]:
+def phrases_of_block(text: bytes, first: int, crowded: np.ndarray) -> tuple[np.ndarray, ...]:
     """Phrases of up to ``BLOCK`` bytes. Blocks overlap by one string less a byte; a phrase that a block's edge cuts is two."""
     n = len(text)
     if n < LENGTH:
@@ -102,7 +90,14 @@ def phrases_of_block(text: bytes, first: int) -> tuple[np.ndarray, ...]:
     ends = start + strings + LENGTH - 1
     inside = (at[start] - start).astype(np.uint64)  # equal phrases have their trigger at the same place
     phrase = mixed((sums[ends] - sums[start]) * back[start] + inside + (strings.astype(np.uint64) << np.uint64(8)))
-    return start + first, strings, hashes[at[start]], phrase
+    trigger = hashes[at[start]]
+    if len(crowded):  # in ascending order
+        common = crowded[np.minimum(np.searchsorted(crowded, trigger), len(crowded) - 1)] == trigger
+        single = stretches(start[common], strings[common])
+        own = mixed((sums[single + LENGTH] - sums[single]) * back[single])
+        start, strings = np.concatenate((start[~common], single)), np.concatenate((strings[~common], np.ones(len(single), np.int64)))
+        trigger, phrase = np.concatenate((trigger[~common], own)), np.concatenate((phrase[~common], own))
+    return start + first, strings, trigger, phrase
 
 
 def arrays(row: dict[str, np.ndarray | bytes | int]) -> dict[str, object]:
@@ -301,7 +296,7 @@ def crowded_triggers(texts: DataFrame, sample_documents: int = 2000, share: floa
 
     often = few.mapInArrow(sent, sql(kinds)).groupBy("trigger").agg(F.count_distinct("phrase").alias("n"))
     found = often.filter(F.col("n") > max(20, share * sample_documents)).select("trigger").collect()
-    return np.array([r[0] for r in found], np.int64).view(np.uint64)
+    return np.sort(np.array([r[0] for r in found], np.int64).view(np.uint64))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
