@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.tables import same, stored
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 SHINGLE = 3
 BLOCK_ROWS = 100_000
 
@@ -32,7 +32,7 @@ def words(text: Column) -> Column:
     """Words of letters, digits and all beyond ASCII, with A to Z in lower case; none for null."""
     plain = F.octet_length(text) == F.char_length(text)
     lower = F.when(plain, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
-    return F.coalesce(F.regexp_extract_all(lower, F.lit(WORD), F.lit(0)), F.array().cast("array<string>"))
+    return F.coalesce(F.array_remove(F.split(lower, BETWEEN_WORDS), ""), F.array().cast("array<string>"))
 
 
 def shingle(of: Column, at: Column, n: int) -> Column:
