@@ -339,6 +339,15 @@ def fold_of(folds: int, salt: str = "fold", key_cols: Sequence[str] = ("userId",
     return F.pmod(F.xxhash64(F.lit(salt), *[F.col(c) for c in key_cols]), F.lit(folds)).cast("int")
 
 
+def all_but_one_fold(tagged: DataFrame, folds: int, label: str = "rating") -> tuple[DataFrame, DataFrame]:
+    """(training, means): every row once for each fold ``held`` out that it is not in, with that fit's mean ``mu``."""
+    others = F.filter(F.array(*[F.lit(f) for f in range(folds)]), lambda f: f != F.col("fold"))
+    training = tagged.withColumn("held", F.explode(others)).drop("fold")
+    means = training.groupBy("held").agg(F.avg(label).alias("mu"))
+    # One mean per fold: a table of ``folds`` rows.
+    return training.join(F.broadcast(means), "held"), means
+
+
 def cross_validated_curve(
     rows: DataFrame,
     lambdas: Sequence[float],
@@ -356,11 +365,7 @@ def cross_validated_curve(
     """
     keys = [k for _, k in EFFECTS]
     tagged = rows.withColumn("fold", fold_of(folds)).select(*dict.fromkeys(keys + [label, "fold"]))
-    others = F.filter(F.array(*[F.lit(f) for f in range(folds)]), lambda f: f != F.col("fold"))
-    training = tagged.withColumn("held", F.explode(others)).drop("fold")
-    means = training.groupBy("held").agg(F.avg(label).alias("mu"))
-    # One mean per fold: a table of ``folds`` rows.
-    training = training.join(F.broadcast(means), "held")
+    training, means = all_but_one_fold(tagged, folds, label)
     model = fit_effects(training, "mu", lambdas, materialize, omit=omit, label=label, by=["held"])
     scoring = tagged.withColumnRenamed("fold", "held").join(F.broadcast(means), "held")
     scored = model.with_effects(scoring)

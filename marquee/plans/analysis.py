@@ -48,6 +48,9 @@ _OPEN: dict[tuple[int, str], "RatingAnalysis"] = {}
 class RatingAnalysis:
     """Staged steps of the analysis for one input folder."""
 
+    outer_p, inner_p = OUTER_P, INNER_P
+    lambdas = TUNING_LAMBDAS
+
     def __init__(self, spark: SparkSession, tables_dir: str, store: TableStore | None = None):
         self.spark = spark
         self.tables_dir = tables_dir.rstrip("/")
@@ -96,13 +99,12 @@ class RatingAnalysis:
     @cached_property
     def outer(self) -> DataFrame:
         """Features with ``split`` dev/validation, candidate flag and repair flags."""
-        return self.stage(
-            f"outer_split_p{OUTER_P}_{OUTER_SALT}",
-            lambda: repair_holdout(
-                stratified_draw(self.features, OUTER_P, OUTER_SALT), "dev", "validation"
-            ),
-            partition_by=["split"],
-        )
+        return self.repaired("outer", self.features, self.outer_p, OUTER_SALT, "dev", "validation")
+
+    def repaired(self, name: str, rows: DataFrame, p: float, salt: str, fit: str, held: str) -> DataFrame:
+        """``rows`` split in two. The draw is stored first, as the repair reads it once for each key."""
+        drawn = self.stage(f"{name}_draw_p{p}_{salt}", lambda: stratified_draw(rows, p, salt))
+        return self.stage(f"{name}_split_p{p}_{salt}", lambda: repair_holdout(drawn, fit, held), partition_by=["split"])
 
     @property
     def dev(self) -> DataFrame:
@@ -115,13 +117,7 @@ class RatingAnalysis:
     @cached_property
     def inner(self) -> DataFrame:
         """Dev rows with ``split`` train/test, candidate flag and repair flags."""
-        return self.stage(
-            f"inner_split_p{INNER_P}_{INNER_SALT}",
-            lambda: repair_holdout(
-                stratified_draw(self.dev, INNER_P, INNER_SALT), "train", "test"
-            ),
-            partition_by=["split"],
-        )
+        return self.repaired(f"inner_of_p{self.outer_p}", self.dev, self.inner_p, INNER_SALT, "train", "test")
 
     @property
     def train(self) -> DataFrame:
@@ -138,7 +134,7 @@ class RatingAnalysis:
         return float(self.train.agg(F.avg("rating")).first()[0])
 
     def fit(self, rows_name: str, rows: DataFrame, lambdas, mu: float, omit=None) -> EffectModel:
-        tag = f"fit_{rows_name}_{'_'.join(f'{x:g}' for x in lambdas)}_{mu!r}_{sorted((omit or {}).items())}"
+        tag = f"fit_{rows_name}_{self.outer_p}_{self.inner_p}_{'_'.join(f'{x:g}' for x in lambdas)}_{mu!r}_{sorted((omit or {}).items())}"
         digest = fingerprint_text(tag)
 
         def materialize(effect: str, table: DataFrame) -> DataFrame:
@@ -156,13 +152,13 @@ class RatingAnalysis:
 
     @cached_property
     def sweep(self) -> EffectModel:
-        return self.fit("train", self.train, TUNING_LAMBDAS, self.mu, omit=SWEEP_OMIT)
+        return self.fit("train", self.train, self.lambdas, self.mu, omit=SWEEP_OMIT)
 
     @cached_property
     def curve(self) -> DataFrame:
         """Tuning curve ``(lam, rmse)`` on test."""
         return self.stage(
-            f"tuning_curve_{fingerprint_text(repr(TUNING_LAMBDAS))}",
+            f"tuning_curve_{fingerprint_text(repr((self.lambdas, self.outer_p, self.inner_p)))}",
             lambda: sweep_scores(self.sweep, self.test),
         )
 
@@ -175,7 +171,7 @@ class RatingAnalysis:
             .first()
         )
         if row is None:
-            return float(TUNING_LAMBDAS[0]), None
+            return float(self.lambdas[0]), None
         return float(row["lam"]), float(row["rmse"])
 
     @cached_property

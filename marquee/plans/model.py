@@ -111,7 +111,10 @@ def tune_lambda(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def best_lambda(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The lambda with the smallest test RMSE (smallest lambda on a tie)."""
-    curve = _a(spark, tables_dir).curve
+    return smallest_rmse(_a(spark, tables_dir).curve)
+
+
+def smallest_rmse(curve: DataFrame) -> DataFrame:
     return (
         curve.where(F.col("rmse").isNotNull())
         .orderBy(F.col("rmse").asc(), F.col("lam").asc())
@@ -147,7 +150,11 @@ def rmse_score(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def final_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Best lambda refitted on dev with the train mean, scored once on validation."""
-    a = _a(spark, tables_dir)
+    return validated(_a(spark, tables_dir))
+
+
+def validated(a: RatingAnalysis) -> DataFrame:
+    """The final model's sizes, settings and validation RMSE, as one row."""
     lam = a.best[0]
     n_dev = a.dev.count()
     p = _final_predictions(a)
@@ -183,11 +190,15 @@ def _results_table(scores: DataFrame, with_rank: bool) -> DataFrame:
 
 def leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Objective, stepwise test RMSEs and the best regularised test RMSE."""
-    a = _a(spark, tables_dir)
-    steps = stepwise_scores(spark, tables_dir)
+    return test_results(_a(spark, tables_dir))
+
+
+def test_results(a: RatingAnalysis) -> DataFrame:
+    """The results table of all models scored on test."""
+    steps = _stepwise(a.stepwise, a.test, labels=STEP_LABELS)
     names = F.element_at(F.array(*[F.lit(m) for m in STEP_METHODS]), F.col("step") + 1)
     step_rows = steps.select((F.col("step") + 2).alias("position"), names.alias("Method"), F.col("rmse").alias("score"))
-    best = best_lambda(spark, tables_dir).select(
+    best = smallest_rmse(a.curve).select(
         F.lit(8).alias("position"), F.lit(METHOD_REGULARISED).alias("Method"), F.col("rmse").alias("score")
     )
     objective = a.spark.range(1).select(
@@ -198,8 +209,12 @@ def leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def final_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The objective and the final model's validation RMSE."""
-    a = _a(spark, tables_dir)
-    final = final_validation(spark, tables_dir).select(
+    return validation_results(_a(spark, tables_dir))
+
+
+def validation_results(a: RatingAnalysis) -> DataFrame:
+    """The results table of the final model."""
+    final = validated(a).select(
         F.lit(2).alias("position"), F.lit(METHOD_FINAL).alias("Method"), F.col("rmse").alias("score")
     )
     objective = a.spark.range(1).select(
@@ -236,6 +251,14 @@ def validation_error_by_genre(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+def validation_error_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validation RMSE of the final model per review month, to see whether its error drifts."""
+    p = _final_predictions(_a(spark, tables_dir))
+    return p.groupBy("review_date").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n"), rmse(F.col("pred"), F.col("rating")).alias("rmse")
+    )
+
+
 def validation_error_by_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validation RMSE of the final model by the user's number of dev ratings."""
     a = _a(spark, tables_dir)
