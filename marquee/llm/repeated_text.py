@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from marquee.llm.tables import stored
 
 LENGTH = 50
-TRIGGER = 12
+TRIGGER = 18  # longer ones stand less often in texts that share nothing else
 BUCKET_BYTES = 16 << 20
 BLOCK = 1 << 20
 FACTOR = 0x9E3779B97F4A7C15
