@@ -114,12 +114,14 @@ def fields(**kinds: pa.DataType) -> pa.Schema:
 
 SENT = fields(bucket=pa.int32(), docs=pa.binary(), doc=pa.binary(), nth=pa.binary(), trigger=pa.binary(), phrase=pa.binary(), copied_doc=pa.binary(), copied=pa.binary())
 STRINGS = fields(bucket=pa.int32(), docs=pa.binary(), doc=pa.binary(), start=pa.binary(), strings=pa.binary(), bytes=pa.binary())
-JUDGED = fields(doc_id=pa.int64(), copied=pa.binary(), open=pa.binary())
+JUDGED = fields(doc_id=pa.int64(), nth=pa.int32(), open=pa.bool_())
+COPIES = fields(doc_id=pa.int64(), start=pa.int64(), strings=pa.int32())
+SQL_TYPES = {pa.binary(): "binary", pa.int32(): "int", pa.int64(): "long", pa.bool_(): "boolean"}
 LAST = np.iinfo(np.int64).max
 
 
 def sql(schema: pa.Schema) -> str:
-    return ", ".join(f"{f.name} {'binary' if f.type == pa.binary() else 'int' if f.type == pa.int32() else 'long'}" for f in schema)
+    return ", ".join(f"{f.name} {SQL_TYPES[f.type]}" for f in schema)
 
 
 def ids_of(batch: pa.RecordBatch) -> np.ndarray:
@@ -127,15 +129,6 @@ def ids_of(batch: pa.RecordBatch) -> np.ndarray:
     return np.array([LAST if d is None else d for d in batch.column("doc_id").to_pylist()], np.int64)
 
 
-def by_document(doc_ids: np.ndarray, **values: np.ndarray) -> Iterator[dict]:
-    """A row for each document with its values."""
-    order = np.argsort(doc_ids, kind="stable")
-    doc_ids = doc_ids[order]
-    edges = np.flatnonzero(np.concatenate(([True], doc_ids[1:] != doc_ids[:-1], [True]))) if len(doc_ids) else np.zeros(1, np.int64)
-    for a, b in zip(edges[:-1], edges[1:], strict=True):
-        yield {"doc_id": int(doc_ids[a])} | {k: v[order[a:b]] for k, v in values.items()}
-
-
 def read(table: pa.Table, name: str, kind: type) -> list[np.ndarray]:
     return [np.frombuffer(x.as_py(), kind) for x in table.column(name)]
 
@@ -178,7 +171,7 @@ def send_phrases(texts: DataFrame, buckets: int, crowded: np.ndarray) -> DataFra
 
 
 def settle_phrases(bucket: pa.Table) -> pa.Table:
-    """By document: which of its phrases are copies as a whole, and which must be compared string by string."""
+    """A row per phrase that is a copy as a whole, or ``open``: to be compared string by string."""
     docs = read(bucket, "docs", np.int64)
     doc = np.concatenate([d[x] for d, x in zip(docs, read(bucket, "doc", np.int32), strict=True)])
     nth, trigger, phrase = (np.concatenate(read(bucket, c, k)) for c, k in (("nth", np.int32), ("trigger", np.uint32), ("phrase", np.uint64)))
@@ -194,9 +187,9 @@ def settle_phrases(bucket: pa.Table) -> pa.Table:
         begins = np.flatnonzero(other)
         differ = lambda x: np.minimum.reduceat(x[left], begins) < np.maximum.reduceat(x[left], begins)
         open_ = left[(differ(doc) & differ(phrase))[np.cumsum(other) - 1]]
-    settled = np.concatenate([doc[copied], *(d[x] for d, x in zip(docs, read(bucket, "copied_doc", np.int32), strict=True))])
-    rows = [*by_document(settled, copied=np.concatenate([nth[copied], *read(bucket, "copied", np.int32)])), *by_document(doc[open_], open=nth[open_])]
-    return pa.Table.from_batches([batch_of(rows, JUDGED)], JUDGED)
+    sent_doc = [d[x] for d, x in zip(docs, read(bucket, "copied_doc", np.int32), strict=True)]
+    doc_ids, places = np.concatenate([doc[open_], doc[copied], *sent_doc]), np.concatenate([nth[open_], nth[copied], *read(bucket, "copied", np.int32)])
+    return pa.Table.from_arrays([pa.array(doc_ids), pa.array(places), pa.array(np.arange(len(doc_ids)) < len(open_))], schema=JUDGED)
 
 
 def stretches(start: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -210,10 +203,10 @@ def send_strings(texts: DataFrame, buckets: int, crowded: np.ndarray) -> DataFra
     def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             doc_ids, found = ids_of(batch), []
-            for k, (packed, open_) in enumerate(zip(batch.column("packed"), batch.column("open").to_pylist(), strict=True)):
+            for k, (packed, open_) in enumerate(zip(batch.column("packed"), batch.column("open"), strict=True)):
                 text = zstandard.decompress(packed.as_py())
                 start, strings, trigger, _ = phrases(text, crowded)
-                which = np.concatenate([np.frombuffer(x, np.int32) for x in open_])
+                which = open_.values.to_numpy()
                 which = which[which < len(start)]
                 data = np.frombuffer(text, np.uint8)[stretches(start[which], strings[which] + LENGTH - 1)]
                 found.append((np.full(len(which), k, np.int32), start[which], strings[which], trigger[which] % np.uint64(buckets), data))
@@ -231,7 +224,7 @@ def send_strings(texts: DataFrame, buckets: int, crowded: np.ndarray) -> DataFra
 
 
 def settle_strings(bucket: pa.Table) -> pa.Table:
-    """By document: the places of its strings that an earlier document has, from the sorted suffixes of the dictionary."""
+    """Runs of strings that an earlier document has, from the sorted suffixes of the dictionary."""
     doc = np.concatenate([d[x] for d, x in zip(read(bucket, "docs", np.int64), read(bucket, "doc", np.int32), strict=True)])
     start, strings = np.concatenate(read(bucket, "start", np.int64)), np.concatenate(read(bucket, "strings", np.uint8)).astype(np.int64)
     data = np.concatenate(read(bucket, "bytes", np.uint8))
@@ -249,7 +242,10 @@ def settle_strings(bucket: pa.Table) -> pa.Table:
             earliest = np.full(group.max() + 1, LAST)
             np.minimum.at(earliest, group, doc[some])
             copied[some] = doc[some] > earliest[group]
-    return pa.Table.from_batches([batch_of([*by_document(doc[copied], open=start[copied])], JUDGED)], JUDGED)
+    doc, start = doc[copied], start[copied]
+    begins = np.flatnonzero(np.concatenate((np.ones(min(1, len(doc)), bool), (doc[1:] != doc[:-1]) | (start[1:] != start[:-1] + 1))))
+    runs = np.diff(np.append(begins, len(doc))).astype(np.int32)
+    return pa.Table.from_arrays([pa.array(doc[begins]), pa.array(start[begins]), pa.array(runs)], schema=COPIES)
 
 
 def cut_out(texts: DataFrame, crowded: np.ndarray) -> DataFrame:
@@ -262,17 +258,17 @@ def cut_out(texts: DataFrame, crowded: np.ndarray) -> DataFrame:
             for doc_id, packed, copied, places in zip(*(batch.column(c) for c in ("doc_id", "packed", "copied", "places")), strict=True):
                 text = zstandard.decompress(packed.as_py())
                 edge = np.zeros(len(text) + 1, np.int64)
-                if which := copied.as_py():
+                if copied.is_valid and len(copied):
                     start, strings, _, _ = phrases(text, crowded)
-                    which = np.concatenate([np.frombuffer(x, np.int32) for x in which])
+                    which = copied.values.to_numpy()
                     which = which[which < len(start)]
                     np.add.at(edge, start[which], 1)
                     np.add.at(edge, start[which] + strings[which] + LENGTH - 1, -1)
-                if places := places.as_py():
-                    places = np.concatenate([np.frombuffer(x, np.int64) for x in places])
-                    places = places[places <= len(text) - LENGTH]
-                    np.add.at(edge, places, 1)
-                    np.add.at(edge, places + LENGTH, -1)
+                if places.is_valid and len(places):
+                    start, strings = (places.values.field(c).to_numpy() for c in ("start", "strings"))
+                    inside = start <= len(text) - LENGTH
+                    np.add.at(edge, start[inside], 1)
+                    np.add.at(edge, np.minimum(start + strings + LENGTH - 1, len(text))[inside], -1)
                 gone = np.cumsum(edge[:-1]) > 0
                 spans = int((gone[1:] & ~gone[:-1]).sum() + gone[:1].sum())
                 kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
@@ -318,8 +314,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     packed = texts.mapInArrow(squeezed, "doc_id long, packed binary")  # texts travel compressed
     judged = stored(send_phrases(texts, buckets, crowded).groupBy("bucket").applyInArrow(settle_phrases, sql(JUDGED)), "phrases")
-    open_ = judged.filter("open is not null").groupBy("doc_id").agg(F.collect_list("open").alias("open"))
-    strings = send_strings(packed.join(open_, "doc_id"), buckets, crowded).groupBy("bucket").applyInArrow(settle_strings, sql(JUDGED))
-    found = judged.filter("copied is not null").select("doc_id", "copied", F.lit(None).cast("binary").alias("place"))
-    found = found.union(strings.select("doc_id", F.lit(None).cast("binary"), "open")).groupBy("doc_id").agg(F.collect_list("copied").alias("copied"), F.collect_list("place").alias("places"))
+    open_ = judged.filter("open").groupBy("doc_id").agg(F.collect_list("nth").alias("open"))
+    strings = send_strings(packed.join(open_, "doc_id"), buckets, crowded).groupBy("bucket").applyInArrow(settle_strings, sql(COPIES))
+    found = judged.filter("not open").select("doc_id", "nth", F.lit(None).cast("struct<start:long,strings:int>").alias("run"))
+    found = found.union(strings.select("doc_id", F.lit(None).cast("int"), F.struct("start", "strings")))
+    found = found.groupBy("doc_id").agg(F.collect_list("nth").alias("copied"), F.collect_list("run").alias("places"))
     return cut_out(packed.join(found, "doc_id", "left"), crowded)
