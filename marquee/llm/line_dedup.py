@@ -1,23 +1,20 @@
 """Delete later copies of runs of lines that occur more than once in a corpus.
 
-All documents' lines, as ids, make one sequence. Its suffix array puts places with equal
-continuations next to each other, so each run of lines that occurs more than once is an
-interval whose members share a prefix. The array is built by prefix doubling: places
-ranked by their next n lines are ranked by their next 2n, by sorting pairs of ranks that n lines
-lie between. After each step, places with equal rank are an interval with a common prefix of at least n lines.
-
-Lines that occur once end every run, so only places of repeated lines take part. Ranks are given by a
-range-partitioned sort, and hot lines are grouped by partial aggregates; no interval meets in one task.
+A run may have any number of lines, one included, and lines of any length. Each line of a run
+that copies an earlier one then has an earlier copy itself, and each line with an earlier copy is such a
+run. So the later copies of all runs are the later copies of single lines, and it is enough to find
+the first place of each line. Lines without a visible character neither count nor end a run.
+
+Hot lines are grouped by partial aggregates, and the table of repeated lines is stored, so that
+Spark can split the join where one line has many places.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.tables import same, stored
+from marquee.llm.tables import stored
 
 PLACE = ("doc_id", "_text")
 
@@ -27,71 +24,39 @@ def lines_of(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.xxhash64("text").alias("_text"), F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("at", "line"))
 
 
-def ranked(pairs: DataFrame) -> DataFrame:
-    """Ranks of (rank, after), in their order, for pairs that more than one place has."""
-    often = pairs.groupBy("rank", "after").agg(F.count("*").alias("_n"), F.min(F.struct("doc_id", "_text", "at")).alias("first")).filter("_n > 1")
-    ordered = often.repartitionByRange("rank", "after").sortWithinPartitions("rank", "after")
-    # The id grows with the partition and the row in it, so it keeps the order; stored, it stays as it is.
-    return stored(ordered.select("rank", "after", "first", F.monotonically_increasing_id().alias("next_rank")), "ranks")
-
+def copied_lines(docs: DataFrame) -> DataFrame:
+    """(doc_id, _text, copied): the numbers of each document's lines that copy earlier ones, in order.
 
-def repeated_runs(docs: DataFrame, min_chars: int = 50) -> DataFrame:
-    """(doc_id, _text, start, end): maximal runs of lines that copy earlier runs, as spans of line numbers.
-
-    A run counts if it has two lines or more, or one of at least ``min_chars`` characters.
     Earlier means a smaller doc_id, or a place further up in the same document. Lines without
-    a visible character end runs and are never deleted. Rows that repeat a doc_id and its
+    a visible character are never copies. Rows that repeat a doc_id and its
     text count as one document.
     """
     lines = lines_of(docs).filter(F.trim(F.regexp_replace("line", r"\s+", " ")) != "")
-    ids = lines.select(*PLACE, "at", F.xxhash64("line").alias("rank"), F.xxhash64(F.lit(1), "line").alias("check"), (F.char_length("line") >= min_chars).alias("long"))
-    # Two hashes tell lines apart; equal ones share the first hash as their first rank.
-    often = ids.groupBy("rank", "check").agg(F.count("*").alias("_n"), F.min(F.struct(*PLACE, "at")).alias("first")).filter("_n > 1")
-    often = often.withColumnsRenamed({"rank": "_rank", "check": "_check"})
-    places = stored(
-        ids.join(often, (F.col("rank") == F.col("_rank")) & (F.col("check") == F.col("_check")))
-        .select(*PLACE, "at", "rank", "long", (F.struct(*PLACE, "at") != F.col("first")).alias("later")).distinct(), "lines",
-    )
-    spans = [places.filter("later and long").select(*PLACE, F.col("at").alias("start"), (F.col("at") + 1).alias("end"))]
-    places, n = places.select(*PLACE, "at", "rank"), 1
-    while True:
-        after = places.select(*(F.col(c).alias(f"_{c}") for c in PLACE), (F.col("at") - n).alias("_at"), F.col("rank").alias("after"))
-        next_to = (F.col("_at") == F.col("at")) & F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("_text") == F.col("__text"))
-        pairs = places.join(after, next_to).select(*PLACE, "at", "rank", "after")
-        ranks = ranked(pairs).withColumnsRenamed({"rank": "_rank", "after": "_after"})
-        found = pairs.join(ranks, (F.col("rank") == F.col("_rank")) & (F.col("after") == F.col("_after")))
-        places = stored(found.select(*PLACE, "at", F.col("next_rank").alias("rank"), (F.struct(*PLACE, "at") != F.col("first")).alias("later")), "suffixes")
-        n *= 2
-        if places.isEmpty():
-            return joined_up(reduce(DataFrame.union, spans))
-        spans.append(places.filter("later").select(*PLACE, F.col("at").alias("start"), (F.col("at") + n).alias("end")))
-
-
-def joined_up(spans: DataFrame) -> DataFrame:
-    """Spans of each document with those that overlap or touch made one."""
-    before = Window.partitionBy(*PLACE).orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
-    so_far = Window.partitionBy(*PLACE).orderBy("start", "end").rowsBetween(Window.unboundedPreceding, 0)
-    begins = F.coalesce((F.col("start") > F.max("end").over(before)).cast("int"), F.lit(1))
-    runs = spans.withColumn("_begins", begins).withColumn("_run", F.sum("_begins").over(so_far))
-    return runs.groupBy(*PLACE, "_run").agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("_run")
-
-
-def without_copied_lines(docs: DataFrame, min_chars: int = 50) -> DataFrame:
+    # Two hashes tell lines apart.
+    ids = lines.select(*PLACE, "at", F.xxhash64("line").alias("id"), F.xxhash64(F.lit(1), "line").alias("check"))
+    often = ids.groupBy("id", "check").agg(F.count("*").alias("_n"), F.min(F.struct(*PLACE, "at")).alias("first")).filter("_n > 1")
+    places = ids.join(stored(often.drop("_n"), "repeated-lines"), ["id", "check"])
+    later = places.filter(F.struct(*PLACE, "at") != F.col("first"))
+    return later.groupBy(*PLACE).agg(F.array_sort(F.collect_set("at")).alias("copied"))
+
+
+def without_copied_lines(docs: DataFrame) -> DataFrame:
     """The documents without the later copies of repeated runs of lines, and how many lines each lost.
 
     Columns stay as they were, but for ``text``; ``_lines_removed`` is added. A text that
     loses all its lines becomes empty; null stays null.
     """
-    runs = repeated_runs(docs, min_chars).groupBy(*PLACE).agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("_runs"))
-    runs = runs.withColumnsRenamed({"doc_id": "_doc_id", "_text": "_of"})
-    found = docs.join(runs, docs["doc_id"].eqNullSafe(F.col("_doc_id")) & (F.xxhash64(docs["text"]) == F.col("_of")), "left")
-    lines = F.split(docs["text"], "\n")
-    edges = F.arrays_zip(
-        F.concat(F.array(F.lit(0)), F.transform("_runs", lambda r: r.end)).alias("low"), F.concat(F.transform("_runs", lambda r: r.start), F.array(F.size(lines))).alias("high")
-    )
-    left = F.flatten(F.transform(edges, lambda e: F.slice(lines, e.low + 1, e.high - e.low)))
-    removed = F.aggregate("_runs", F.lit(0), lambda a, r: a + r.end - r.start)
+    copied = copied_lines(docs).select(F.col("doc_id").alias("_doc_id"), F.col("_text").alias("_of"), F.col("copied").alias("_copied"))
+    found = docs.join(copied, docs["doc_id"].eqNullSafe(F.col("_doc_id")) & (F.xxhash64(docs["text"]) == F.col("_of")), "left")
+
+    def left(lines: Column) -> Column:
+        low = F.concat(F.array(F.lit(0)), F.transform("_copied", lambda at: at + 1))
+        edges = F.arrays_zip(low.alias("low"), F.concat("_copied", F.array(F.size(lines))).alias("high"))
+        return F.array_join(F.flatten(F.transform(edges, lambda e: F.slice(lines, e.low + 1, e.high - e.low))), "\n")
+
+    # As an element of an array, the lines are split once, not again for each slice.
+    text = F.transform(F.array(F.split(docs["text"], "\n")), left)[0]
     return found.select(
-        *(F.when(F.col("_runs").isNull(), docs[c]).otherwise(F.array_join(left, "\n")).alias(c) if c == "text" else docs[c] for c in docs.columns),
-        F.coalesce(removed, F.lit(0)).cast("long").alias("_lines_removed"),
+        *(F.when(F.col("_copied").isNull(), docs[c]).otherwise(text).alias(c) if c == "text" else docs[c] for c in docs.columns),
+        F.when(F.col("_copied").isNull(), 0).otherwise(F.size("_copied")).cast("long").alias("_lines_removed"),
     )

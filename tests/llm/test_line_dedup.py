@@ -7,7 +7,7 @@ from marquee.llm import line_dedup
 LONG = "a line of more than fifty characters that stands alone, so it counts by itself"
 
 
-def plain_result(texts, min_chars=50):
+def plain_result(texts):
     """The lines of each text that are in no later copy of a run."""
     places = [(d, i) for d, t in enumerate(texts) for i in range(len((t or "").split("\n")))]
     lines = {p: (texts[p[0]] or "").split("\n")[p[1]] for p in places}
@@ -17,8 +17,7 @@ def plain_result(texts, min_chars=50):
             n = 0
             while lines.get((d, i + n), "").strip() and lines[d, i + n] == lines.get((e, j + n)):
                 n += 1
-            if n >= 2 or n == 1 and len(lines[d, i]) >= min_chars:
-                gone.update((d, i + m) for m in range(n))
+            gone.update((d, i + m) for m in range(n))
     return [None if t is None else "\n".join(x for i, x in enumerate(t.split("\n")) if (d, i) not in gone) for d, t in enumerate(texts)]
 
 
@@ -35,3 +34,10 @@ def test_later_copies_go(spark):
     assert line_dedup.without_copied_lines(docs.limit(0)).count() == 0
     twice = docs.filter("doc_id in (3, 4)").union(docs.filter("doc_id = 3")).union(spark.createDataFrame([(None, "p\nq", "x"), (None, "o\np\nq", "x")], docs.schema))
     assert len(line_dedup.without_copied_lines(twice).collect()) == 5
+
+
+def test_short_headers_and_footers_go(spark):
+    texts = [f"Our shop\nitem {i} is new\nand costs {i} coins\nCall us" for i in range(5)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: (r["text"], r["_lines_removed"]) for r in line_dedup.without_copied_lines(docs).collect()}
+    assert found == {0: (texts[0], 0)} | {i: (f"item {i} is new\nand costs {i} coins", 2) for i in range(1, 5)}
