@@ -8,16 +8,18 @@ LONG = "a line of more than fifty characters that stands alone, so it counts by
 
 
 def plain_result(texts):
-    """The lines of each text that are in no later copy of a run."""
-    places = [(d, i) for d, t in enumerate(texts) for i in range(len((t or "").split("\n")))]
-    lines = {p: (texts[p[0]] or "").split("\n")[p[1]] for p in places}
+    """The lines of each text that are in no later copy of a run; runs go on after blank lines, which stay."""
+    split = [(t or "").split("\n") for t in texts]
+    visible = [[i for i, line in enumerate(lines) if line.strip()] for lines in split]
+    places = [(d, i) for d, at in enumerate(visible) for i in range(len(at))]
+    lines = {(d, i): split[d][visible[d][i]] for d, i in places}
     gone = set()
     for k, (d, i) in enumerate(places):
         for e, j in places[:k]:
             n = 0
-            while lines.get((d, i + n), "").strip() and lines[d, i + n] == lines.get((e, j + n)):
+            while (d, i + n) in lines and lines[d, i + n] == lines.get((e, j + n)):
                 n += 1
-            gone.update((d, i + m) for m in range(n))
+            gone.update((d, visible[d][i + m]) for m in range(n))
     return [None if t is None else "\n".join(x for i, x in enumerate(t.split("\n")) if (d, i) not in gone) for d, t in enumerate(texts)]
 
 
@@ -41,3 +43,10 @@ def test_short_headers_and_footers_go(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r["doc_id"]: (r["text"], r["_lines_removed"]) for r in line_dedup.without_copied_lines(docs).collect()}
     assert found == {0: (texts[0], 0)} | {i: (f"item {i} is new\nand costs {i} coins", 2) for i in range(1, 5)}
+
+
+def test_passages_with_blank_lines_go(spark):
+    menu = "Tea\n\nCake\n \nSoup"
+    docs = spark.createDataFrame([(1, f"{menu}\n\nopen on Monday"), (2, f"open on Friday\n\n{menu}")], "doc_id long, text string")
+    found = {r["doc_id"]: r["text"] for r in line_dedup.without_copied_lines(docs).collect()}
+    assert found == {1: f"{menu}\n\nopen on Monday", 2: "open on Friday\n\n\n "}
