@@ -49,6 +49,8 @@ SOLVER_VERSION = 2
 MAX_NESTED_LEVELS = 2000
 # The parent effect and the effects whose level is a function of its level.
 NESTED = ("movie", ("genres", "year"))
+# Fold of rows that are never held out.
+IN_NO_FOLD = -1
 # Stop when the residual norm falls below this share of the right-hand side's.
 TOLERANCE = 1e-11
 
@@ -339,6 +341,17 @@ def fold_of(folds: int, salt: str = "fold", key_cols: Sequence[str] = ("userId",
     return F.pmod(F.xxhash64(F.lit(salt), *[F.col(c) for c in key_cols]), F.lit(folds)).cast("int")
 
 
+def return_lone_levels(tagged: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``tagged`` with ``IN_NO_FOLD`` as the fold of rows with a level, null included, that only one fold has."""
+    columns, lone = tagged.columns, F.lit(False)
+    found = tagged
+    for key in keys:
+        once = tagged.groupBy(key).agg(F.min("fold").alias("_min"), F.max("fold").alias("_max")).where("_min = _max")
+        found = lookup(found, once.select(key, F.lit(True).alias(f"_lone_{key}")), [key])
+        lone = lone | F.col(f"_lone_{key}").isNotNull()
+    return found.withColumn("fold", F.when(lone, F.lit(IN_NO_FOLD)).otherwise(F.col("fold"))).select(*columns)
+
+
 def all_but_one_fold(tagged: DataFrame, folds: int, label: str = "rating") -> tuple[DataFrame, DataFrame]:
     """(training, means): every row once for each fold ``held`` out that it is not in, with that fit's mean ``mu``."""
     others = F.filter(F.array(*[F.lit(f) for f in range(folds)]), lambda f: f != F.col("fold"))
@@ -359,18 +372,19 @@ def cross_validated_curve(
     """Per lambda: mean over folds of the held-out RMSE, and the rows scored.
 
     Each fold's model is fitted on the other folds with their own mean.
-    Held-out rows with a level unseen in their training folds cannot be
-    predicted; they are counted (``n_unscored``) and left out of that fold's
-    score, so every fold scores on the rows its model covers.
+    Rows with a level that no other fold has return to the fitting side, as in
+    the hold-out splits: they train every fold's model (``n_returned``), so
+    every held-out row can be predicted and is scored.
     """
     keys = [k for _, k in EFFECTS]
     tagged = rows.withColumn("fold", fold_of(folds)).select(*dict.fromkeys(keys + [label, "fold"]))
+    tagged = materialize("folds", return_lone_levels(materialize("drawn_folds", tagged), keys))
     training, means = all_but_one_fold(tagged, folds, label)
     model = fit_effects(training, "mu", lambdas, materialize, omit=omit, label=label, by=["held"])
+    # Returned rows are in no fold, so the join leaves them out.
     scoring = tagged.withColumnRenamed("fold", "held").join(F.broadcast(means), "held")
     scored = model.with_effects(scoring)
     per_fold = scored.groupBy("held").agg(
-        F.count(F.lit(1)).alias("n"),
         F.count(model.prediction(0)).alias("n_scored"),
         *[
             F.sqrt(F.avg(F.pow(model.prediction(s) - F.col(label), 2))).alias(f"r{s}")
@@ -379,11 +393,11 @@ def cross_validated_curve(
     )
     curve = per_fold.agg(
         F.sum("n_scored").cast("bigint").alias("n_scored"),
-        (F.sum("n") - F.sum("n_scored")).cast("bigint").alias("n_unscored"),
         F.count(F.lit(1)).cast("int").alias("folds"),
         *[F.avg(f"r{s}").alias(f"r{s}") for s in range(model.slots)],
     )
     pairs = F.array(
         *[F.struct(F.lit(float(lam)).alias("lam"), F.col(f"r{s}").alias("rmse")) for s, lam in enumerate(model.lambdas)]
     )
-    return curve.select("folds", "n_scored", "n_unscored", F.inline(pairs))
+    returned = tagged.agg(F.count_if(F.col("fold") == IN_NO_FOLD).alias("n_returned"))
+    return curve.crossJoin(F.broadcast(returned)).select("folds", "n_scored", "n_returned", F.inline(pairs))

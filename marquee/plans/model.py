@@ -311,7 +311,7 @@ def kfold_lambda(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cross-validated tuning curve over five folds of dev, with the chosen lambda flagged.
 
     Columns: lam, rmse (mean held-out RMSE over folds), folds, n_scored,
-    n_unscored (held-out rows with a level unseen in their training folds)
+    n_returned (rows with a level that no other fold has; they train every fold's model)
     and best (the smallest rmse, smallest lambda on a tie).
     """
     a = _a(spark, tables_dir)
@@ -330,6 +330,6 @@ def kfold_lambda(spark: SparkSession, tables_dir: str) -> DataFrame:
         "rmse",
         "folds",
         "n_scored",
-        "n_unscored",
+        "n_returned",
         (F.row_number().over(order) == 1).alias("best"),
     )

@@ -11,6 +11,7 @@ from collections import defaultdict
 import pytest
 
 from marquee.operators.effects import EFFECTS
+from marquee.operators.ridge import cross_validated_curve, fold_of
 from marquee.plans import insights, model
 from marquee.plans.analysis import RatingAnalysis
 
@@ -49,6 +50,30 @@ def test_yearly_backtest(spark, tables):
         assert r["naive_rmse"] == pytest.approx(math.sqrt(sum((mu - x["rating"]) ** 2 for x in scored) / len(scored)))
 
 
+def test_cross_validation_scores_every_held_out_row(spark, tmp_path):
+    # Ratings made up for the test; user 99 and movie 77 have one each.
+    some = [(i % 7, i % 5, 1.0 + i * i % 9 / 2, i, "Drama" if i % 5 else None, 1990 + i % 5 % 2, i % 3) for i in range(90)]
+    some += [(99, 1, 5.0, 200, "Drama", 1991, 1), (2, 77, 0.5, 201, "Drama", 1990, 2)]
+    df = spark.createDataFrame(some, "userId long, movieId long, rating double, timestamp long, genres string, year int, review_date int")
+
+    def materialize(name, table):
+        table.write.parquet(str(tmp_path / name))
+        return spark.read.parquet(str(tmp_path / name))
+
+    rows = [r.asDict() for r in df.withColumn("fold", fold_of(3)).collect()]
+    lone = lambda r: any(len({x["fold"] for x in rows if x[k] == r[k]}) == 1 for _, k in EFFECTS)
+    errors = []
+    for held in range(3):
+        fit = [r for r in rows if r["fold"] != held or lone(r)]
+        mu = sum(r["rating"] for r in fit) / len(fit)
+        effects = plain_fit(fit, mu, 5.0)
+        squares = [(mu + sum(effects[e][r[k]] for e, k in EFFECTS) - r["rating"]) ** 2 for r in rows if r["fold"] == held and not lone(r)]
+        errors.append(math.sqrt(sum(squares) / len(squares)))
+    found = cross_validated_curve(df, [5.0], materialize, folds=3).first()
+    assert (found["n_scored"], found["n_returned"]) == (90, 2)
+    assert found["rmse"] == pytest.approx(statistics.mean(errors))
+
+
 def test_effect_fold_spread(spark, tables):
     a = RatingAnalysis.open(spark, tables)
     rows = a.dev.collect()
