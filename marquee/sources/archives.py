@@ -1,4 +1,4 @@
-"""Lines of a named member inside zip archives held as binary rows.
+"""Lines of a named member inside zip archives, read from files or held as binary rows.
 
 Each row's payload is opened in the task that holds it (``mapInPandas``), so
 archives are read in parallel, one at a time per task, and only their lines
@@ -14,7 +14,7 @@ import zipfile
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators.joins import checked_broadcast
@@ -22,6 +22,17 @@ from marquee.operators.joins import checked_broadcast
 DEFAULT_MEMBER = "drop/ratings.dat"
 
 
+def archive_files(spark: SparkSession, path: str) -> DataFrame:
+    """(archive_name, received_at, payload) of the zip files at ``path``: a file, a folder with all below it, or a pattern.
+
+    Names may have any ending. A file may have up to 2 GB, the most that a binary value holds.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return files.select(
+        F.col("path").alias("archive_name"), F.col("modificationTime").alias("received_at"), F.col("content").alias("payload")
+    )
+
+
 def _member_lines(payload: bytes, member: str) -> tuple[list[str], str | None]:
     """(lines, problem) of one archive."""
     try:

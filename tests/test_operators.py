@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime
 import itertools
 import uuid
+import zipfile
 
 import numpy as np
 import pytest
@@ -20,6 +21,7 @@ from marquee.operators.cleaning import clean_ratings
 from marquee.operators.effects import EFFECTS, fit_effects
 from marquee.operators.histogram import histogram
 from marquee.operators.ridge import NESTED, fit_joint_ridge
+from marquee.sources.archives import archive_files, member_lines
 from marquee.sources.delimited import parse_movie_lines, parse_rating_lines
 
 RATING_SCHEMA = "userId int, movieId int, rating double, timestamp long"
@@ -102,6 +104,17 @@ def test_parse_rating_lines_quarantines_bad_lines(spark):
     assert all(got[i]["userId"] is None for i in range(2, len(lines)))
 
 
+def test_member_lines_of_zip_files(spark, tmp_path):
+    (tmp_path / "later").mkdir()
+    for name, text in {"a.zip": "1::2::3::4\n5::6::7::8\n", "later/b.zip": "9::9::1::1"}.items():
+        with zipfile.ZipFile(tmp_path / name, "w") as archive:
+            archive.writestr("drop/Ratings.DAT", text)
+    (tmp_path / "damaged.zip").write_bytes(b"PK made up for the test")
+    found = member_lines(archive_files(spark, str(tmp_path)), carry=["archive_name"]).collect()
+    got = {(r["archive_name"].rsplit("/", 1)[1], r["line_no"], r["line"], r["problem"] is None) for r in found}
+    assert got == {("a.zip", 1, "1::2::3::4", True), ("a.zip", 2, "5::6::7::8", True), ("b.zip", 1, "9::9::1::1", True), ("damaged.zip", None, None, False)}
+
+
 def test_parse_movie_lines_keeps_title_text(spark):
     lines = [
         '1::Toy Story (1995)::Animation|Children',
