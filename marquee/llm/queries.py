@@ -11,7 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import decontamination, line_dedup, packing, personal_data, quality, repeated_text, sharding, simhash, token_files, toxicity
+from marquee.llm import (
+    decontamination, line_dedup, packing, personal_data, quality, quality_model, repeated_text, sharding, simhash, token_files, token_pairs, toxicity, whitening,
+)
 from marquee.llm.tables import new_folder, table
 from marquee.llm.tokenizing import tokenizer_text
 
@@ -95,3 +97,32 @@ def repeated_text_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each document is left without the 50-byte strings that earlier documents have."""
     found = repeated_text.without_repeats(table(spark, tables_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality scores of all documents by a factorisation machine that is fitted to four fifths of the labels."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text", "n_chars")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = quality_model.learn_quality(docs, table(spark, tables_dir, "labels").filter(~held_out), metadata=["n_chars"])
+    found = quality_model.score_quality(docs, model, metadata=["n_chars"])
+    return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str, components: int = 16) -> DataFrame:
+    """The leading whitened components of every embedding, a row each."""
+    rows = whitening.whole_numbers(table(spark, tables_dir, "embeddings").select("vec_id", "embedding"), "embedding")
+    fitted = whitening.fit_whitening(rows, components)
+    explained = F.array(*map(F.lit, fitted.explained.tolist())).cast("array<double>")
+    every = whitening.whiten(rows, fitted).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return every.select(
+        "vec_id", (F.col("at") + 1).cast("int").alias("component"), F.lit(fitted.n).cast("long").alias("n"), F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened", F.get(explained, F.col("at")).alias("explained"), F.lit(fitted.identity_error).alias("identity_error"),
+    )
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers meet in every document, and how common their pairs are in the corpus."""
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        pieces = f.read()
+    found = token_pairs.align_tokens(table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json", tokenizer_dir), pieces, digest=True)
+    return found.withColumnRenamed("groups", "groups_sha256")

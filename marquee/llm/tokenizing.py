@@ -30,16 +30,19 @@ class WordEncoder(dict):
     """Packed ids (little-endian, unsigned, 32 bits) of words, by word.
 
     It holds ``max_words`` words at most and starts afresh beyond them, so its
-    memory stays bounded however many words a corpus has.
+    memory stays bounded however many words a corpus has. The names of special
+    tokens inside a text become these tokens, or, with ``special_as_text``, ordinary text.
     """
 
-    def __init__(self, tokenizer_json: str, max_words: int = 1_500_000):
+    def __init__(self, tokenizer_json: str, max_words: int = 1_500_000, special_as_text: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
         from tokenizers import Tokenizer
 
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.tokenizer.encode_special_tokens = special_as_text
+        named = [] if special_as_text else [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(named or [r"(?!)"]))
         self.max_words = max_words
         self.spelling = self.learn_spelling()
 
@@ -68,6 +71,8 @@ class WordEncoder(dict):
 
     def cut(self, text: str) -> list[str]:
         """The text in pieces that no token crosses; a blank leads the word after it."""
+        if self.special.search(text):  # white space before a special token is cut in another way
+            return [text]
         if NOT_PLAIN.search(text):
             return [text] if UNUSUAL_SPACE.search(text) else WORDS.findall(text)
         if "  " in text or " \n" in text or "\n " in text or "\n\n" in text or text[-1:].isspace() or text[:1].isspace():
@@ -75,6 +80,13 @@ class WordEncoder(dict):
         return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0") if text else []
 
 
+def byte_values() -> dict[str, int]:
+    """The byte that each letter of a byte-level vocabulary stands for: itself where it is printable, else letters from U+0100 on, in order."""
+    printable = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
+
+
 @lru_cache(maxsize=2)
 def encoder(tokenizer_json: str) -> WordEncoder:
     """One encoder for each Python worker and tokenizer, kept between tasks."""

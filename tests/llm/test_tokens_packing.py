@@ -27,7 +27,6 @@ def docs(spark):
 def tokenizer(name):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
     whole = Tokenizer.from_file(path)
-    whole.encode_special_tokens = True
     return tokenizer_text(path), lambda t: whole.encode(t or "", add_special_tokens=False).ids
 
 
