@@ -61,7 +61,7 @@ def write_token_files(
     The dictionary is trained on ``sample_documents`` documents, chosen by a hash
     of doc_id; all others are only compressed with it. Null texts count as empty.
     Documents without a doc_id come first, and documents that share one are kept
-    in order of their texts. Only ``doc_id`` and ``text`` are read.
+    in the order of a hash of their texts. Only ``doc_id`` and ``text`` are read.
     """
     spark = docs.sparkSession
     worker = shipped(spark, tokenizer_json)
@@ -110,7 +110,9 @@ def write_token_files(
         if ends:
             yield row()
 
-    ordered = texts.repartitionByRange("doc_id", "text").sortWithinPartitions("doc_id", "text")
+    # Spark samples the range's keys on the driver, so the key holds no texts.
+    order = ["doc_id", F.xxhash64("text")]
+    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
     ordered.mapInArrow(blocks, BLOCKS).write.option("compression", "none").parquet(f"{folder}/blocks")
     spark.range(1).select(F.lit(name).alias("hash"), F.lit(bytearray(dictionary)).alias("dictionary")).write.parquet(f"{folder}/dictionary")
 

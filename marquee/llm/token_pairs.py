@@ -18,7 +18,8 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -27,9 +28,10 @@ import sentencepiece
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from marquee.llm.tables import stored
-from marquee.llm.tokenizing import WordEncoder, byte_values
+from marquee.llm.tokenizing import byte_values, word_encoder
 
 SEGMENTS = 256
 #: Pairs whose counts are sent to all tasks at once, at 16 bytes each; more pairs take more passes.
@@ -112,13 +114,18 @@ class PerfectHash:
 
 
 class Aligner:
-    """Aligns the tokens of units: a word with the white space before it, or a whole text."""
+    """Aligns the tokens of units: a word with the white space before it, or a whole text.
 
-    def __init__(self, tokenizer_json: str, piece_model: bytes):
-        self.a = WordEncoder(tokenizer_json, max_words=100_000, special_as_text=True)
+    ``known`` keeps what was found, for up to ``most_units`` units and those of the texts at hand.
+    """
+
+    def __init__(self, tokenizer_json: str, piece_model: bytes, most_units: int = 800_000):
+        self.known: dict[str, tuple[str, int, int, int, bytes] | None] = {}
+        self.most_units = most_units
+        self.a = word_encoder(tokenizer_json)
         self.b = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
         letters = byte_values()
-        vocabulary = self.a.tokenizer.get_vocab(with_added_tokens=True)
+        vocabulary = Tokenizer.from_str(tokenizer_json).get_vocab(with_added_tokens=True)
         self.a_bytes = [b""] * (max(vocabulary.values()) + 1)
         for token, i in vocabulary.items():
             self.a_bytes[i] = bytes(letters[c] for c in token) if all(c in letters for c in token) else token.encode()
@@ -143,16 +150,23 @@ class Aligner:
             return UNITS.findall(text) or [text]
         return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")[1:]
 
+    def learn(self, texts: Iterable[Iterable[str]]) -> None:
+        """Align all units of these texts that are not in ``known``."""
+        if len(self.known) > self.most_units:
+            self.known.clear()
+        new = [u for u in set().union(*texts) if u not in self.known]
+        self.known.update(zip(new, self.align(new), strict=True))
+
     def align(self, units: list[str]) -> list[tuple[str, int, int, int, bytes] | None]:
         """For each unit (groups as text, ids of the first, ids of the second, groups, linked pairs), or None where the tokens' bytes are not the unit's."""
         if not units:
             return []
-        packed = [self.a.encode(u) for u in units]
+        first = [self.a(u) for u in units]
         # The second tokenizer puts a blank of its own first, which only units with one need.
         pieces = self.b.encode([u[1:] if u[0] == " " else u for u in units], num_threads=1)
         pieces = [p if u[0] == " " else p[1:] for u, p in zip(units, pieces, strict=True)]
-        ids = np.frombuffer(b"".join(packed), np.uint32).astype(np.int64), np.fromiter(chain.from_iterable(pieces), np.int64)
-        counts = np.array([len(p) // 4 for p in packed]), np.array([len(p) for p in pieces])
+        ids = np.fromiter(chain.from_iterable(first), np.int64), np.fromiter(chain.from_iterable(pieces), np.int64)
+        counts = np.array([len(p) for p in first]), np.array([len(p) for p in pieces])
         data = [u.encode() for u in units]
         edges = np.cumsum([len(d) for d in data])
         ends = [np.cumsum(size[i]) for size, i in zip(self.sizes, ids, strict=True)]
@@ -180,17 +194,23 @@ class Aligner:
         ]
 
 
+@lru_cache(maxsize=1)
+def kept_aligner(tokenizer_json: str, piece_model: bytes) -> Aligner:
+    """One aligner for each Python worker, kept between tasks and passes."""
+    return Aligner(tokenizer_json, piece_model)
+
+
 def tasks_aligner(spark, tokenizer_json: str, piece_model: bytes) -> Callable[[], Aligner]:
-    """A function for tasks that makes their aligner; the files (a few MB) travel once per executor."""
+    """A function for tasks that returns their aligner; the files (a few MB) travel once per executor."""
     sent = spark.sparkContext.broadcast((tokenizer_json, piece_model))
-    return lambda: Aligner(*sent.value)
+    return lambda: kept_aligner(*sent.value)
 
 
-def counted(texts: DataFrame, aligner: Callable[[], Aligner], most_units: int = 800_000) -> DataFrame:
+def counted(texts: DataFrame, aligner: Callable[[], Aligner]) -> DataFrame:
     """(segment, part, pairs, counts): for each task and segment, the pairs that its documents hold and how many hold each."""
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        align, known = aligner(), {}
+        align = aligner()
         pairs, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
         def rows() -> pa.RecordBatch:
@@ -202,13 +222,10 @@ def counted(texts: DataFrame, aligner: Callable[[], Aligner], most_units: int =
 
         for batch in batches:
             for first in range(0, batch.num_rows, 1000):
-                if len(known) > most_units:
-                    known = {}
                 texts = [set(align.units(t)) for t in batch.column("text").slice(first, 1000).to_pylist()]
-                new = [u for u in set().union(*texts) if u not in known]
-                known.update((u, got and got[4]) for u, got in zip(new, align.align(new), strict=True))
-                held = [[known[u] for u in units] for units in texts]
-                held = [b"" if None in mine else b"".join(mine) for mine in held]
+                align.learn(texts)
+                held = [[align.known[u] for u in units] for units in texts]
+                held = [b"" if None in mine else b"".join([m[4] for m in mine]) for mine in held]
                 every = np.frombuffer(b"".join(held), np.int64)
                 doc = np.repeat(np.arange(len(held)), [len(h) // 8 for h in held])
                 distinct, index = np.unique(every, return_inverse=True)
@@ -319,21 +336,21 @@ ALIGNED = pa.schema([
 ])
 
 
-def looked_up(texts: DataFrame, aligner: Callable[[], Aligner], rows: list[Row], best: np.ndarray, groups: Callable[[str], str], most_units: int = 500_000) -> DataFrame:
+def looked_up(texts: DataFrame, aligner: Callable[[], Aligner], rows: list[Row], best: np.ndarray, groups: Callable[[str], str]) -> DataFrame:
     """Align every document again, with the sums over its links' counts."""
     sent = texts.sparkSession.sparkContext.broadcast((rows, best))
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         align, counts, highest = aligner(), Counts(sent.value[0]), sent.value[1]
-        known: dict[str, tuple | None] = {}
+        known: dict[str, tuple | None] = {}  # with the sums over the counts of each unit's links
         for batch in batches:
             for first in range(0, batch.num_rows, 1000):
                 part = batch.slice(first, 1000)
-                if len(known) > most_units:
-                    known = {}
+                if len(known) > align.most_units:
+                    known.clear()
                 texts = [align.units(t) for t in part.column("text").to_pylist()]
-                new = [u for u in set().union(*texts) if u not in known]
-                new = list(zip(new, align.align(new), strict=True))
+                align.learn(texts)
+                new = [(u, align.known[u]) for u in set().union(*texts) if u not in known]
                 known.update((u, None) for u, got in new if got is None)
                 new = [(u, got) for u, got in new if got is not None]
                 if new:

@@ -9,12 +9,18 @@ running text and gives the same ids.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from array import array
 from collections.abc import Callable
 from functools import lru_cache
 
+import tiktoken
+from tokenizers import Tokenizer
+
+os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
+
 WORDS = re.compile(r" ?[^\s]+|\s+(?!\S)|\s")
 # White space that tokenizers and Python may classify differently: texts that
 # hold any are encoded in one piece.
@@ -31,17 +37,13 @@ class WordEncoder(dict):
 
     It holds ``max_words`` words at most and starts afresh beyond them, so its
     memory stays bounded however many words a corpus has. The names of special
-    tokens inside a text become these tokens, or, with ``special_as_text``, ordinary text.
+    tokens inside a text become these tokens.
     """
 
-    def __init__(self, tokenizer_json: str, max_words: int = 1_500_000, special_as_text: bool = False):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
-        from tokenizers import Tokenizer
-
+    def __init__(self, tokenizer_json: str, max_words: int = 1_500_000):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = special_as_text
-        named = [] if special_as_text else [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        named = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("|".join(named or [r"(?!)"]))
         self.max_words = max_words
         self.spelling = self.learn_spelling()
@@ -93,6 +95,28 @@ def encoder(tokenizer_json: str) -> WordEncoder:
     return WordEncoder(tokenizer_json)
 
 
+#: How byte-level tokenizers cut a text before merging, where their file says ``use_regex``.
+BYTE_LEVEL_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def word_encoder(tokenizer_json: str) -> Callable[[str], list[int]]:
+    """A function from text to ids, in which the names of special tokens are ordinary text.
+
+    A byte-level tokenizer whose merges rank as their ids do runs in tiktoken, which is several times faster on single words.
+    """
+    parts = json.loads(tokenizer_json)
+    cut, model = parts["pre_tokenizer"] or {}, parts["model"]
+    merged = [model["vocab"]["".join(m if isinstance(m, list) else m.split(" "))] for m in model.get("merges", ())]
+    plain = cut.get("type") == "ByteLevel" and cut.get("use_regex", True) and not cut.get("add_prefix_space") and not parts["normalizer"]
+    if not plain or model.get("ignore_merges") or merged != sorted(merged):
+        tokenizer = Tokenizer.from_str(tokenizer_json)
+        tokenizer.encode_special_tokens = True
+        return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+    letters, special = byte_values(), {t["content"] for t in parts["added_tokens"]}
+    ranks = {bytes(letters[c] for c in token): i for token, i in model["vocab"].items() if token not in special}
+    return tiktoken.Encoding("own", pat_str=BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+
 def tokenizer_text(path: str) -> str:
     """A tokenizer file's JSON. It is read once by the caller, so tasks need no file."""
     with open(path, encoding="utf-8") as f:
