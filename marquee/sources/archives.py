@@ -17,16 +17,18 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators.joins import checked_broadcast
+from marquee.operators.joins import checked_broadcast, lookup
 
 DEFAULT_MEMBER = "drop/ratings.dat"
 
 
-def archive_files(spark: SparkSession, path: str) -> DataFrame:
-    """(archive_name, received_at, payload) of the zip files at ``path``: a file, a folder with all below it, or a pattern.
+def archive_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """(archive_name, received_at, payload) of the zip files at ``path``: a file, a folder with all below it, a pattern, or a list of these.
 
     Names may have any ending. A file may have up to 2 GB, the most that a binary value holds.
     """
+    if path == []:
+        return spark.createDataFrame([], "archive_name string, received_at timestamp, payload binary")
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
     return files.select(
         F.col("path").alias("archive_name"), F.col("modificationTime").alias("received_at"), F.col("content").alias("payload")
@@ -85,35 +87,33 @@ def member_lines(
     return archives.select(*carry, payload_col).mapInPandas(explode, schema)
 
 
-def first_deliveries(drops: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(first copies, re-deliveries) of archives.
+ARCHIVE_KEY = ["archive_name", "digest", "size"]
 
-    A re-delivery has the same archive name and identical payload bytes as an
-    earlier row (earlier ``received_at``, then smaller ``drop_id``). The
-    payload is reduced to a SHA-256 digest and its length before the shuffle,
-    so archive bytes never cross the network for this check.
-    """
-    digests = drops.select(
-        "drop_id",
-        "archive_name",
-        "received_at",
-        F.sha2(F.col("payload"), 256).alias("digest"),
-        F.length("payload").alias("size"),
-    )
-    firsts = digests.groupBy("archive_name", "digest", "size").agg(
-        F.min(F.struct("received_at", "drop_id")).alias("first")
-    )
-    later = (
-        digests.join(firsts, ["archive_name", "digest", "size"])
-        .where(F.col("drop_id") != F.col("first.drop_id"))
-        .select(
-            "drop_id",
-            "archive_name",
-            "received_at",
-            F.col("first.drop_id").alias("first_drop_id"),
-        )
+
+def archive_digests(drops: DataFrame) -> DataFrame:
+    """(drop_id, archive_name, received_at, digest, size): payloads as SHA-256 and length, so their bytes never cross the network."""
+    return drops.select(
+        "drop_id", "archive_name", "received_at", F.sha2(F.col("payload"), 256).alias("digest"), F.length("payload").alias("size")
     )
-    # Re-deliveries are a small share of the drops; broadcast their ids when
-    # the count allows, so the payload-carrying side is never shuffled.
-    kept = drops.join(checked_broadcast(later.select("drop_id")), "drop_id", "left_anti")
-    return kept, later
+
+
+def first_deliveries(digests: DataFrame) -> DataFrame:
+    """The first delivery of each archive: by ``received_at``, then ``drop_id``, among rows of one name and content."""
+    firsts = digests.groupBy(*ARCHIVE_KEY).agg(F.min(F.struct("received_at", "drop_id")).alias("first"))
+    return firsts.select(*ARCHIVE_KEY, "first.drop_id", "first.received_at")
+
+
+def without_known(drops: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """``drops`` without re-deliveries, of each other or of the archives in ``known``, and with ``digest`` and ``size``.
+
+    Re-deliveries are a small share of the drops; their ids are broadcast when
+    the count allows, so the payload-carrying side is not shuffled.
+    """
+    digests = archive_digests(drops)
+    later = lookup(digests, first_deliveries(digests).select(*ARCHIVE_KEY, F.col("drop_id").alias("first")), ARCHIVE_KEY)
+    again = F.col("drop_id") != F.col("first")
+    if known is not None:
+        later = lookup(later, known.select(*ARCHIVE_KEY).distinct().withColumn("known", F.lit(True)), ARCHIVE_KEY)
+        again = again | F.col("known").isNotNull()
+    kept = drops.join(checked_broadcast(later.where(again).select("drop_id")), "drop_id", "left_anti")
+    return kept.withColumns({"digest": F.sha2(F.col("payload"), 256), "size": F.length("payload")})

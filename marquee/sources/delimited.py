@@ -8,9 +8,11 @@ dropped silently.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marquee.operators.joins import checked_broadcast
+
 SEPARATOR = "::"
 INTEGER_TEXT = r"^-?[0-9]+$"
 DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
@@ -19,6 +21,25 @@ INT32_MIN, INT32_MAX = -(2**31), 2**31 - 1
 RATING_FIELDS = ["userId", "movieId", "rating", "timestamp"]
 
 
+def text_lines(spark: SparkSession, files: list[str]) -> DataFrame:
+    """(file_name, line_no, line) of text files, with lines counted from 1 in each file.
+
+    Spark reads a large file in blocks, in parallel. The lines of each block are counted first, so a
+    line's number is its place in its block after all lines of the blocks before.
+    """
+    if not files:
+        return spark.createDataFrame([], "file_name string, line_no bigint, line string")
+    raw = spark.read.option("lineSep", "\n").text(files).select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("at"), F.col("value").alias("line"),
+    )
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = raw.groupBy("file_name", "block").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
+    blocks = blocks.select("file_name", "block", "first", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    numbered = raw.join(checked_broadcast(blocks), ["file_name", "block"])
+    return numbered.select("file_name", (F.col("at") - F.col("first") + F.col("before") + 1).alias("line_no"), "line")
+
+
 def without_trailing_cr(line: Column) -> Column:
     """The line with one trailing carriage return removed."""
     return F.regexp_replace(line, r"\r\z", "")
@@ -87,14 +108,3 @@ def parse_movie_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
         F.when(good, F.get(parts, 1)).alias("title"),
         F.when(good, genres).alias("genres"),
     )
-
-
-def newest_per_movie(parsed: DataFrame) -> DataFrame:
-    """One row per movie among good catalogue lines: the one with the largest line number."""
-    latest = F.max_by(F.struct("title", "genres", "line_no"), F.col("line_no"))
-    return (
-        parsed.where("good")
-        .groupBy("movieId")
-        .agg(latest.alias("l"))
-        .select("movieId", "l.title", "l.genres", "l.line_no")
-    )

@@ -66,6 +66,13 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def read_files(spark: SparkSession, files: list[str], spec: dict, table: str) -> DataFrame:
+    """Some part files of a table, with the columns of ``spec``; none give no rows."""
+    if not files:
+        return spark.createDataFrame([], ", ".join(f"{name} {target}" for name, (_, target) in spec.items()))
+    return conform(spark.read.parquet(*files), spec, table)
+
+
 def read_rating_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return conform(spark.read.parquet(table_path(tables_dir, "rating_log")), RATING_LOG, "rating_log")
 

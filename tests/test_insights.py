@@ -9,6 +9,7 @@ import statistics
 from collections import defaultdict
 
 import pytest
+from plain import plain_fit
 
 from marquee.operators.effects import EFFECTS
 from marquee.operators.ridge import cross_validated_curve, fold_of
@@ -16,18 +17,6 @@ from marquee.plans import insights, model
 from marquee.plans.analysis import RatingAnalysis
 
 
-def plain_fit(rows, mu, lam):
-    """The five effects, fitted one after the other, as {effect: {level: value}}."""
-    effects, left = {}, [r["rating"] - mu for r in rows]
-    for name, key in EFFECTS:
-        groups = defaultdict(list)
-        for r, x in zip(rows, left, strict=True):
-            groups[r[key]].append(x)
-        effects[name] = {level: sum(v) / (len(v) + lam) for level, v in groups.items()}
-        left = [x - effects[name][r[key]] for r, x in zip(rows, left, strict=True)]
-    return effects
-
-
 @pytest.fixture(scope="module")
 def tables(data_root):
     return f"{data_root}/sf0.001"

@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee.functions.titles import clean_title, debut_year
-from marquee.operators.catalog import merge_catalog, merge_pair_state, pair_state
+from marquee.operators.catalog import current_ratings, merge_catalog, merge_pairs, pair_ratings
 from marquee.operators.cleaning import clean_ratings
 from marquee.operators.effects import EFFECTS, fit_effects
 from marquee.operators.histogram import histogram
@@ -129,21 +129,22 @@ def test_parse_movie_lines_keeps_title_text(spark):
 
 
 def test_merge_catalog_replaces_and_adds(spark):
-    catalog = spark.createDataFrame([(1, "A (1990)", "Drama"), (2, "B (1991)", "Comedy")], "movieId int, title string, genres string")
-    revision = spark.createDataFrame([(2, "B2 (1991)", "Comedy|Drama"), (3, "C (1992)", "War")], "movieId int, title string, genres string")
-    once = merge_catalog(catalog, revision)
-    twice = merge_catalog(once.drop("source"), revision)
-    want = {(1, "A (1990)", "Drama", "catalog"), (2, "B2 (1991)", "Comedy|Drama", "revision"), (3, "C (1992)", "War", "revision")}
+    schema = "movieId int, title string, genres string, line_no int"
+    catalog = spark.createDataFrame([(1, "A (1990)", "Drama", None), (2, "B (1991)", "Comedy", None)], schema)
+    revision = spark.createDataFrame([(2, "B2 (1991)", "Comedy|Drama", 7), (3, "C (1992)", "War", 2), (2, "old", "x", 3)], schema)
+    once = merge_catalog(catalog.union(revision))
+    twice = merge_catalog(once.union(revision))
+    want = {(1, "A (1990)", "Drama", None), (2, "B2 (1991)", "Comedy|Drama", 7), (3, "C (1992)", "War", 2)}
     assert {tuple(r) for r in once.collect()} == want
     assert {tuple(r) for r in twice.collect()} == want
 
 
-def test_pair_state_upsert_equals_full_recompute(spark):
+def test_merged_pairs_equal_full_recompute(spark):
     rows = [(1, 1, 3.0, 10), (1, 1, 4.0, 20), (1, 1, 5.0, 20), (1, 2, 2.0, 5), (2, 1, 1.0, 7), (2, 1, 4.5, 3)]
     df = spark.createDataFrame(rows, RATING_SCHEMA)
-    full = {tuple(r) for r in pair_state(df).collect()}
-    first, second = df.where("timestamp < 10"), df.where("timestamp >= 10")
-    merged = {tuple(r) for r in merge_pair_state(pair_state(first), pair_state(second)).collect()}
+    full = {tuple(r) for r in current_ratings(pair_ratings(df)).collect()}
+    first, second = df.where("timestamp <= 10"), df.where("timestamp >= 10")  # one rating is in both
+    merged = {tuple(r) for r in current_ratings(merge_pairs(pair_ratings(first).union(pair_ratings(second)))).collect()}
     assert merged == full
     assert (1, 1, 5.0, 20, 10, 3) in full
 
