@@ -6,13 +6,16 @@ scalars (the train mean and the chosen lambda) ever reach the Python driver.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.operators.effects import EffectModel, rmse, stepwise_scores as _stepwise
+from marquee.operators.effects import EffectModel, rmse, sweep_scores, stepwise_scores as _stepwise
+from marquee.operators.folds import cross_validated_curve
 from marquee.operators.histogram import histogram
 from marquee.operators.joins import lookup
-from marquee.operators.ridge import SOLVER_VERSION, cross_validated_curve, fit_joint_ridge
+from marquee.operators.joint import fit_joint_ridge
 from marquee.plans.analysis import (
     DEFAULT_LAMBDA,
     OBJECTIVE_RMSE,
@@ -295,16 +298,21 @@ def rating_model_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     return a.stage("final_report", lambda: final_report(spark, tables_dir)).orderBy("position")
 
 
-def joint_ridge_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Effects minimising the penalised squared error jointly (lambda 5, train mean fixed)."""
-    a = _a(spark, tables_dir)
-    tag = fingerprint_text(f"joint_v{SOLVER_VERSION}_{DEFAULT_LAMBDA}_{a.mu!r}")
+def _joint(a: RatingAnalysis, lambdas: Sequence[float]) -> EffectModel:
+    tag = fingerprint_text(f"joint_{lambdas}_{a.mu!r}")
+    return fit_joint_ridge(a.train, a.mu, lambdas, lambda name, table: a.stage(f"{tag}/{name}", lambda: table))
 
-    def materialize(name: str, table: DataFrame) -> DataFrame:
-        return a.stage(f"{tag}/{name}", lambda: table)
 
-    model = fit_joint_ridge(a.train, a.mu, DEFAULT_LAMBDA, materialize)
-    return model.long_form()
+def joint_ridge_effects(spark: SparkSession, tables_dir: str, lam: float = DEFAULT_LAMBDA) -> DataFrame:
+    """Effects minimising the penalised squared error jointly, with the train mean fixed."""
+    return _joint(_a(spark, tables_dir), [lam]).long_form()
+
+
+def joint_ridge_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test RMSE of the jointly penalised fit for each lambda of the tuning grid, beside that of the effects fitted in order."""
+    a = _a(spark, tables_dir)
+    joint = a.stage("joint_curve", lambda: sweep_scores(_joint(a, a.lambdas), a.test))
+    return joint.join(a.curve.withColumnRenamed("rmse", "sequential_rmse"), "lam").select("lam", "rmse", "sequential_rmse")
 
 
 def kfold_lambda(spark: SparkSession, tables_dir: str) -> DataFrame:

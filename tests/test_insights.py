@@ -12,7 +12,7 @@ import pytest
 from plain import plain_fit
 
 from marquee.operators.effects import EFFECTS
-from marquee.operators.ridge import cross_validated_curve, fold_of
+from marquee.operators.folds import cross_validated_curve, fold_of
 from marquee.plans import insights, model
 from marquee.plans.analysis import RatingAnalysis
 

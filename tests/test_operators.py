@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from marquee.functions.titles import clean_title, debut_year
 from marquee.operators.catalog import current_ratings, merge_catalog, merge_pairs, pair_ratings
 from marquee.operators.cleaning import clean_ratings
-from marquee.operators.effects import EFFECTS, fit_effects
+from marquee.operators.effects import EFFECTS, fit_effects, sweep_scores
 from marquee.operators.histogram import histogram
-from marquee.operators.ridge import NESTED, fit_joint_ridge
+from marquee.operators.joint import fit_joint_ridge
 from marquee.sources.archives import archive_files, member_lines
 from marquee.sources.delimited import parse_movie_lines, parse_rating_lines
 
@@ -163,16 +163,13 @@ def _effect_rows(spark, n_rows: int, seed: int):
     return rows, spark.createDataFrame(rows, schema)
 
 
-@pytest.mark.parametrize(
-    "nested",
-    [NESTED, None, ("user", ("genres", "year"))],
-    ids=["movie-block", "diagonal", "nesting-does-not-hold"],
-)
-def test_joint_ridge_solves_the_normal_equations(spark, tmp_path, nested):
+@pytest.mark.parametrize("hot_rows", [1000, 8])
+def test_joint_ridge_solves_the_normal_equations(spark, tmp_path, monkeypatch, hot_rows):
     rows, df = _effect_rows(spark, 60, seed=7)
-    lam = 5.0
+    if hot_rows == 8:  # a vector has room for two lambdas only
+        monkeypatch.setattr("marquee.operators.joint.VECTOR_BYTES", 8 * 40)
+    lambdas = [5.0, 0.5, 3.1]
     mu = sum(r[2] for r in rows) / len(rows)
-    keys = [k for _, k in EFFECTS]
     index = {k: i for i, k in enumerate(["userId", "movieId", "rating", "genres", "year", "review_date"])}
     columns = sorted({(e, None if r[index[k]] is None else str(r[index[k]])) for r in rows for e, k in EFFECTS}, key=str)
     pos = {c: j for j, c in enumerate(columns)}
@@ -182,12 +179,22 @@ def test_joint_ridge_solves_the_normal_equations(spark, tmp_path, nested):
             v = r[index[k]]
             x[i, pos[(e, None if v is None else str(v))]] = 1.0
     y = np.array([r[2] for r in rows]) - mu
-    exact = np.linalg.solve(x.T @ x + lam * np.eye(len(columns)), x.T @ y)
-    model = fit_joint_ridge(df, mu, lam, _stager(spark, tmp_path), nested=nested)
-    got = {(r["effect"], r["level"]): r["value"] for r in model.long_form().collect()}
-    assert len(got) == len(columns) and len(keys) == 5
-    for c, j in pos.items():
-        assert got[c] == pytest.approx(exact[j], rel=1e-6, abs=1e-9), c
+    model = fit_joint_ridge(df, mu, lambdas, _stager(spark, tmp_path), hot_rows=hot_rows)
+    for slot, lam in enumerate(lambdas):
+        exact = np.linalg.solve(x.T @ x + lam * np.eye(len(columns)), x.T @ y)
+        got = {(r["effect"], r["level"]): (r["value"], r["n"]) for r in model.long_form(slot).collect()}
+        assert len(got) == len(columns)
+        for c, j in pos.items():
+            assert got[c] == (pytest.approx(exact[j], rel=1e-6, abs=1e-9), x[:, j].sum()), c
+
+
+def test_joint_curve_of_a_worked_example(spark, tmp_path):
+    day = datetime.date(2000, 1, 1)
+    train = [(1, 1, 5.0), (1, 2, 3.0), (2, 1, 4.0), (2, 3, 2.0), (3, 2, 3.5), (3, 3, 2.5), (3, 1, 4.5)]
+    df = lambda rows: spark.createDataFrame([(*r, "Drama", 1990, day) for r in rows], "userId long, movieId long, rating double, genres string, year int, review_date date")
+    mu = sum(r[2] for r in train) / len(train)
+    curve = sweep_scores(fit_joint_ridge(df(train), mu, [3.0], _stager(spark, tmp_path)), df([(1, 3, 3.0), (2, 2, 2.5)])).first()
+    assert curve["rmse"] == pytest.approx(0.459161, abs=1e-6)
 
 
 def test_sequential_effects_are_shrunken_means(spark, tmp_path):
