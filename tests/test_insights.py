@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 import hashlib
 import math
+import random
 import statistics
 from collections import defaultdict
 
@@ -13,6 +14,7 @@ from plain import plain_fit
 
 from marquee.operators.effects import EFFECTS
 from marquee.operators.folds import cross_validated_curve, fold_of
+from marquee.operators.similar import most_similar
 from marquee.plans import insights, model
 from marquee.plans.analysis import RatingAnalysis
 
@@ -131,3 +133,22 @@ def test_validation_error_by_month_adds_up(spark, tables):
     total = model.final_validation(spark, tables).first()
     assert sum(r["n"] for r in months) == total["n_validation"]
     assert sum(r["n"] * r["rmse"] ** 2 for r in months) == pytest.approx(total["n_validation"] * total["rmse"] ** 2)
+
+
+def test_similar_movies(spark):
+    rng = random.Random(3)
+    rated = {(u, m): rng.randint(1, 10) / 2 for u in range(40) for m in range(12) if u == 7 or rng.random() < 0.5}
+    rated |= {(50, m): 3.0 for m in range(12)} | {(60, 99): 4.0}
+    df = spark.createDataFrame([(u, m, r) for (u, m), r in rated.items()], "userId long, movieId long, rating double")
+    means = {u: statistics.mean(r for (v, _), r in rated.items() if v == u) for u, _ in rated}
+    expected = {}
+    for a in range(12):
+        found = []
+        for b in set(range(12)) - {a}:
+            common = [(rated[u, a] - means[u], rated[u, b] - means[u]) for u in means if (u, a) in rated and (u, b) in rated]
+            if len(common) >= 8:
+                found.append((-round(sum(x * y for x, y in common) / math.sqrt(sum(x * x for x, _ in common) * sum(y * y for _, y in common)), 6), b, len(common)))
+        expected |= {(a, i + 1): (b, n, pytest.approx(-s, abs=1e-6)) for i, (s, b, n) in enumerate(sorted(found)[:4])}
+    for block in (1000, 5):  # with and without the pairs of one user in several rows
+        got = {(r["movieId"], r["rank"]): (r["similar_movieId"], r["n_common"], r["similarity"]) for r in most_similar(df, 4, 8, block).collect()}
+        assert got == expected
