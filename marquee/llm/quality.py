@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 SPACES = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
+LEAST_WORDS = 10
 
 
 class Measures:
@@ -90,7 +91,7 @@ Rule = Callable[[Measures], bool]
 
 #: Each is true for a document to reject.
 RULES: dict[str, Rule] = {
-    "few_words": lambda m: m.n_words < 10,
+    "few_words": lambda m: m.n_words < LEAST_WORDS,
     "repeated_words": lambda m: 100 * m.n_repeat_words > 20 * m.n_words,
     "symbols": lambda m: 10 * m.n_symbols > 3 * m.n_words,
     "repeated_lines": lambda m: 10 * m.n_dup_lines > 3 * len(m.lines),

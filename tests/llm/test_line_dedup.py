@@ -1,6 +1,7 @@
 """Line runs against a comparison of all places, on small rows made up for the test."""
 
 import random
+from collections import Counter
 
 from marquee.llm import line_dedup
 
@@ -8,18 +9,21 @@ LONG = "a line of more than fifty characters that stands alone, so it counts by
 
 
 def plain_result(texts):
-    """The lines of each text that are in no later copy of a run; runs go on after blank lines, which stay."""
+    """The texts without later copies of runs of two lines or more, and of single lines that are long, headers or footers."""
     split = [(t or "").split("\n") for t in texts]
     visible = [[i for i, line in enumerate(lines) if line.strip()] for lines in split]
     places = [(d, i) for d, at in enumerate(visible) for i in range(len(at))]
     lines = {(d, i): split[d][visible[d][i]] for d, i in places}
+    often, edges = Counter(lines.values()), Counter(lines[d, i] for d, i in places if len(visible[d]) > 2 and i in (0, len(visible[d]) - 1))
     gone = set()
     for k, (d, i) in enumerate(places):
         for e, j in places[:k]:
             n = 0
             while (d, i + n) in lines and lines[d, i + n] == lines.get((e, j + n)):
                 n += 1
-            gone.update((d, visible[d][i + m]) for m in range(n))
+            line = lines[d, i]
+            if n > 1 or n and (len(line) >= 50 or edges[line] >= 3 and 2 * edges[line] >= often[line]):
+                gone.update((d, visible[d][i + m]) for m in range(n))
     return [None if t is None else "\n".join(x for i, x in enumerate(t.split("\n")) if (d, i) not in gone) for d, t in enumerate(texts)]
 
 
@@ -50,3 +54,10 @@ def test_passages_with_blank_lines_go(spark):
     docs = spark.createDataFrame([(1, f"{menu}\n\nopen on Monday"), (2, f"open on Friday\n\n{menu}")], "doc_id long, text string")
     found = {r["doc_id"]: r["text"] for r in line_dedup.without_copied_lines(docs).collect()}
     assert found == {1: f"{menu}\n\nopen on Monday", 2: "open on Friday\n\n\n "}
+
+
+def test_short_lines_repeated_by_chance_stay(spark):
+    texts = [f"first {i}\nOf.\nmiddle {i}\nlast {i}" for i in range(9)] + ["Of.", "Of.\nThat's all", "So\nOf.\nThat's all"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["text"] for r in line_dedup.without_copied_lines(docs).collect()}
+    assert found == dict(enumerate([*texts[:-1], "So"]))
