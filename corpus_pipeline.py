@@ -27,10 +27,18 @@ def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def own_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents without lines copied from earlier ones; a document made of copies alone goes."""
-    found = line_dedup.without_copied_lines(docs)
-    left = found.filter((F.col("_lines_removed") == 0) | F.col("text").rlike(r"\S"))
-    return left.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    """The documents without lines copied from earlier ones.
+
+    What is left of a copy, near copies included, is a fragment: a document that keeps less than a third of its
+    text, or fewer words than the quality rules ask for, goes.
+    """
+    found = line_dedup.without_copied_lines(docs.withColumn("_before", F.char_length("text")))
+    words = F.size(F.split(F.trim(F.regexp_replace("text", r"[ \t\n\x0B\f\r]+", " ")), " "))
+    own = (words >= quality.LEAST_WORDS) & (3 * F.char_length("text") >= F.col("_before"))
+    left = found.filter((F.col("_lines_removed") == 0) | own)
+    if "n_chars" in docs.columns:
+        left = left.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    return left.select(*docs.columns)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
