@@ -7,8 +7,8 @@ stream processes everything available and stops (``availableNow``); a rerun
 or a restart after a stop resumes from the checkpoint, so no row is lost or
 counted twice. The returned DataFrame is the stored result after the run.
 
-Repeated loads of a rating are dropped with streaming ``dropDuplicates`` on
-the whole rating. Copies may arrive any time apart, so the keys are kept
+Repeated loads of a rating count once. Where it matters which copy counts, it is
+the one loaded first (:mod:`~marquee.streaming.arrivals`). Copies may arrive any time apart, so the keys are kept
 without a watermark; on a large stream use the RocksDB state store
 (``spark.sql.streaming.stateStore.providerClass``), which keeps that state on
 disk and spreads it over the shuffle partitions.
@@ -16,17 +16,18 @@ disk and spreads it over the shuffle partitions.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.time import nearest_month_start, utc_month_start
 from marquee.operators.cleaning import RATING_KEY, is_late, is_valid
-from marquee.operators.features import parse_titles
-from marquee.operators.joins import lookup
-from marquee.session import files_of, shared_folder
+from marquee.operators.scoring import with_predictions
+from marquee.session import shared_folder
 from marquee.sources.archives import DEFAULT_MEMBER, member_lines
 from marquee.sources.delimited import parse_rating_lines
-from marquee.sources.store import fingerprint
+from marquee.sources.store import TableStore
 from marquee.sources.tables import (
     RATING_DROPS,
     RATING_LOG,
@@ -34,28 +35,25 @@ from marquee.sources.tables import (
     read_movie_catalog,
     table_path,
 )
+from marquee.streaming.arrivals import first_arrivals
 from marquee.streaming.sink import BatchLedger, latest_per_key
 
-# Files taken per micro-batch from the source folder.
-FILES_PER_BATCH = 1
+# Raised when what a job's checkpoint or stored batches hold changes.
+LAYOUT = 1
 
 
-def _stream(spark: SparkSession, tables_dir: str, name: str, spec: dict) -> DataFrame:
+def _stream(spark: SparkSession, tables_dir: str, name: str, spec: dict, files_per_batch: int) -> DataFrame:
     path = table_path(tables_dir, name)
     schema = spark.read.parquet(path).schema
     # A stream takes a folder or a pattern; this pattern fits the table whether it is one file or a folder of them.
-    raw = spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(f"{path[:-1]}[{path[-1]}]")
+    raw = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(f"{path[:-1]}[{path[-1]}]")
     return conform(raw, spec, name)
 
 
-def _job_folder(spark: SparkSession, tables_dir: str, job: str, inputs: list[str]) -> str:
-    """The job's folder for these tables, the same as files are added to them.
-
-    A table is known by its path and its oldest file; one that was replaced starts anew.
-    """
-    tables = [(t, files_of(spark, table_path(tables_dir, t))[:1]) for t in inputs]
-    key = fingerprint(spark, [], job, tables)
-    return f"{shared_folder(spark)}/marquee-streams/{job}-{key}"
+def _job_folder(spark: SparkSession, tables_dir: str, job: str) -> str:
+    """The job's folder for these tables: the same after new releases and as files come and go."""
+    of = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{shared_folder(spark)}/marquee-streams/{job}-v{LAYOUT}-{of}"
 
 
 def _run(stream: DataFrame, folder: str, handle, output_mode: str = "update") -> None:
@@ -69,16 +67,16 @@ def _run(stream: DataFrame, folder: str, handle, output_mode: str = "update") ->
     query.awaitTermination()
 
 
-def _clean_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    log = _stream(spark, tables_dir, "rating_log", RATING_LOG)
-    return log.where(is_valid(log)).dropDuplicates(RATING_KEY)
+def _valid_stream(spark: SparkSession, tables_dir: str, files_per_batch: int) -> DataFrame:
+    log = _stream(spark, tables_dir, "rating_log", RATING_LOG, files_per_batch)
+    return log.where(is_valid(log))
 
 
-def streaming_movie_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_movie_stats(spark: SparkSession, tables_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Running count and mean rating per movie over distinct valid ratings."""
-    folder = _job_folder(spark, tables_dir, "movie_stats", ["rating_log"])
+    folder = _job_folder(spark, tables_dir, "movie_stats")
     ledger = BatchLedger(spark, folder + "/updates")
-    stats = _clean_stream(spark, tables_dir).groupBy("movieId").agg(
+    stats = _valid_stream(spark, tables_dir, files_per_batch).dropDuplicates(RATING_KEY).groupBy("movieId").agg(
         F.count(F.lit(1)).cast("bigint").alias("n"), F.sum("rating").alias("total")
     )
     _run(stats, folder, lambda df, batch_id: ledger.write(df, batch_id))
@@ -86,89 +84,64 @@ def streaming_movie_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current.select("movieId", "n", (F.col("total") / F.col("n")).alias("mean_rating"))
 
 
-def streaming_monthly_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ratings, mean rating and late arrivals per review month, late rows included."""
-    folder = _job_folder(spark, tables_dir, "monthly_stats", ["rating_log"])
-    ledger = BatchLedger(spark, folder + "/updates")
-    rows = _clean_stream(spark, tables_dir)
-    stats = (
-        rows.withColumn("review_date", nearest_month_start(F.col("timestamp")))
-        .groupBy("review_date")
-        .agg(
-            F.count(F.lit(1)).cast("bigint").alias("n"),
-            F.sum("rating").alias("total"),
-            F.count_if(is_late(F.col("loaded_at"), F.col("timestamp"))).cast("bigint").alias("late"),
+def streaming_monthly_stats(spark: SparkSession, tables_dir: str, files_per_batch: int = 1) -> DataFrame:
+    """Ratings, mean rating and late arrivals per review month, late rows included.
+
+    Each batch stores what it changes per month, so the result is a sum over a few rows per batch.
+    """
+    folder = _job_folder(spark, tables_dir, "monthly_stats")
+    ledger = BatchLedger(spark, folder + "/changes")
+
+    def handle(changes: DataFrame, batch_id: int) -> None:
+        sign, late = F.col("sign").cast("bigint"), is_late(F.col("loaded_at"), F.col("timestamp"))
+        months = changes.groupBy(nearest_month_start(F.col("timestamp")).alias("review_date")).agg(
+            F.sum(sign).alias("n"), F.sum(sign * F.col("rating")).alias("total"), F.sum(F.when(late, sign).otherwise(0)).alias("late")
         )
-    )
-    _run(stats, folder, lambda df, batch_id: ledger.write(df, batch_id))
-    current = latest_per_key(
-        ledger.read("review_date date, n bigint, total double, late bigint"),
-        ["review_date"],
-        ["n", "total", "late"],
-    )
-    return current.select("review_date", "n", (F.col("total") / F.col("n")).alias("avg_rating"), "late")
+        ledger.write(months, batch_id)
+
+    _run(first_arrivals(_valid_stream(spark, tables_dir, files_per_batch)), folder, handle)
+    months = ledger.read("review_date date, n bigint, total double, late bigint").groupBy("review_date").agg(*(F.sum(c).alias(c) for c in ("n", "total", "late")))
+    return months.where("n > 0").select("review_date", "n", (F.col("total") / F.col("n")).alias("avg_rating"), "late")
 
 
-def streaming_score_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Error of the final model on arriving ratings, per calendar month of arrival."""
+def streaming_score_monitor(spark: SparkSession, tables_dir: str, files_per_batch: int = 1) -> DataFrame:
+    """Error of a fixed model on arriving ratings, per calendar month of arrival.
+
+    The model is the final one of the stream's first run. It is stored beside the checkpoint, so
+    all batches are scored alike.
+    """
     from marquee.plans.model import final_model_export
 
-    model = final_model_export(spark, tables_dir)
-    mu = float(model.where(F.col("effect") == "mu").first()["value"])
-    folder = _job_folder(spark, tables_dir, "score_monitor", ["rating_log", "movie_catalog"])
-    ledger = BatchLedger(spark, folder + "/updates")
-    catalog = parse_titles(read_movie_catalog(spark, tables_dir)).select("movieId", "year", "genres")
-    rows = lookup(_clean_stream(spark, tables_dir), catalog, ["movieId"]).withColumn(
-        "review_date", nearest_month_start(F.col("timestamp"))
-    )
-    pred = F.lit(mu)
-    for effect, key in [
-        ("movie", "movieId"),
-        ("user", "userId"),
-        ("genres", "genres"),
-        ("year", "year"),
-        ("month", "review_date"),
-    ]:
-        side = model.where(F.col("effect") == effect).select(
-            F.col("level").alias(f"__k_{effect}"), F.col("value").alias(f"__b_{effect}")
-        )
-        rows = lookup(rows.withColumn(f"__k_{effect}", F.col(key).cast("string")), side, [f"__k_{effect}"])
-        pred = pred + F.col(f"__b_{effect}")
-    err2 = F.pow(pred - F.col("rating"), 2)
-    stats = (
-        rows.withColumn("load_month", utc_month_start(F.col("loaded_at")))
-        .groupBy("load_month")
-        .agg(
-            F.count(F.lit(1)).cast("bigint").alias("n"),
-            F.count(pred).cast("bigint").alias("n_scored"),
-            F.sum(err2).alias("sse"),
+    folder = _job_folder(spark, tables_dir, "score_monitor")
+    model = TableStore(spark, folder).stage("model", lambda: final_model_export(spark, tables_dir))
+    catalog = TableStore(spark, folder).stage("catalog", lambda: read_movie_catalog(spark, tables_dir))
+    ledger = BatchLedger(spark, folder + "/changes")
+
+    def handle(changes: DataFrame, batch_id: int) -> None:
+        scored, sign = with_predictions(changes, catalog, model), F.col("sign").cast("bigint")
+        known = F.col("pred").isNotNull()
+        months = scored.groupBy(utc_month_start(F.col("loaded_at")).alias("load_month")).agg(
+            F.sum(sign).alias("n"), F.sum(F.when(known, sign).otherwise(0)).alias("n_scored"), F.sum(sign * F.pow(F.col("pred") - F.col("rating"), 2)).alias("sse")
         )
-    )
-    _run(stats, folder, lambda df, batch_id: ledger.write(df, batch_id))
-    current = latest_per_key(
-        ledger.read("load_month date, n bigint, n_scored bigint, sse double"),
-        ["load_month"],
-        ["n", "n_scored", "sse"],
-    )
-    return current.select(
-        "load_month",
-        "n",
-        "n_scored",
-        F.when(F.col("n_scored") > 0, F.sqrt(F.col("sse") / F.col("n_scored"))).alias("rmse"),
-    )
+        ledger.write(months, batch_id)
+
+    _run(first_arrivals(_valid_stream(spark, tables_dir, files_per_batch)), folder, handle)
+    months = ledger.read("load_month date, n bigint, n_scored bigint, sse double").groupBy("load_month").agg(*(F.sum(c).alias(c) for c in ("n", "n_scored", "sse")))
+    rmse = F.when(F.col("n_scored") > 0, F.sqrt(F.greatest(F.col("sse"), F.lit(0.0)) / F.col("n_scored")))
+    return months.where("n > 0").select("load_month", "n", "n_scored", rmse.alias("rmse"))
 
 
 DROP_COLUMNS = ["drop_id", "line_no", "userId", "movieId", "rating", "timestamp", "received_at"]
 
 
-def streaming_drop_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_drop_ingest(spark: SparkSession, tables_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Ingest zipped deliveries as they arrive, each archive once across batches and restarts.
 
     A ledger of archive digests already taken (name, SHA-256, size) is kept
     with the output; a delivery whose digest is in the ledger, or repeats an
     earlier row of its own batch, is recorded as skipped and not parsed.
     """
-    folder = _job_folder(spark, tables_dir, "drop_ingest", ["rating_drops"])
+    folder = _job_folder(spark, tables_dir, "drop_ingest")
     lines = BatchLedger(spark, folder + "/lines")
     seen = BatchLedger(spark, folder + "/archives")
     seen_schema = "archive_name string, digest string, size int, drop_id bigint, first_drop_id bigint"
@@ -204,7 +177,7 @@ def streaming_drop_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
         parsed = parse_rating_lines(member_lines(kept, DEFAULT_MEMBER, carry=["drop_id", "received_at"]))
         lines.write(parsed, batch_id)
 
-    drops = _stream(spark, tables_dir, "rating_drops", RATING_DROPS)
+    drops = _stream(spark, tables_dir, "rating_drops", RATING_DROPS, files_per_batch)
     _run(drops, folder, handle, output_mode="append")
     schema = (
         "drop_id bigint, received_at timestamp, line_no bigint, line string, problem string, "
@@ -216,7 +189,7 @@ def streaming_drop_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def streamed_drop_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unreadable archives and bad lines seen by :func:`streaming_drop_ingest`."""
     streaming_drop_ingest(spark, tables_dir)
-    folder = _job_folder(spark, tables_dir, "drop_ingest", ["rating_drops"])
+    folder = _job_folder(spark, tables_dir, "drop_ingest")
     rows = BatchLedger(spark, folder + "/lines").read(
         "drop_id bigint, line_no bigint, line string, problem string, good boolean"
     )
