@@ -2,10 +2,11 @@
 
 Strict patterns with checks (Luhn, value ranges, digit counts) find the sure cases.
 Looser patterns propose more spans, of which many are something else. No labelled spans
-are needed to tell: several weak labelers vote on each candidate (the strict pattern, a
-gazetteer of prefixes and endings, words in front of it, its grouping), and expectation-
-maximisation estimates from all candidates how reliable each labeler is. Its probabilities
-then train a logistic classifier of the votes, which decides about the loose candidates. Strict spans always stay.
+are needed to tell: several weak labelers vote on each candidate (a
+gazetteer of prefixes and endings, words in front of it, its grouping, what it touches), and expectation-
+maximisation estimates from all candidates how reliable each labeler is. Strict spans, which are nearly always right, keep it
+from taking true for false. Its probabilities then train a logistic classifier of the votes and of features of the span
+itself, which decides about the loose candidates. Strict spans always stay.
 
 All work on rows is DataFrame expressions. Votes take few distinct values, so only their
 counts reach the driver, however many candidates there are.
@@ -48,7 +49,12 @@ GAZETTEER = {
 CONTEXT = {"email": r"(?i)mail|contact|write", "ip": r"(?i)\bip\b|host|server|addr", "card": r"(?i)card|visa|credit|pay", "phone": r"(?i)phone|\btel|call|fax|mobile"}
 #: Groupings as people write them.
 SHAPE = {"email": r"^[A-Za-z0-9]", "ip": r"^[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}$", "card": r"^[0-9]{4}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}$", "phone": r"[0-9]{3}[ .-][0-9]{4}$|\)"}
-LABELERS = ("strict", "gazetteer", "context", "shape")
+#: Usual lengths.
+LENGTH = {"email": (8, 50), "ip": (7, 39), "card": (16, 23), "phone": (9, 20)}
+LABELERS = ("gazetteer", "context", "shape", "apart")
+FEATURES = ("length", "varied")
+#: How sure a strict span is to be right.
+SURE = 0.98
 
 
 def luhn(digits: Column) -> Column:
@@ -103,50 +109,73 @@ def matches(docs: DataFrame) -> DataFrame:
 
 
 def votes(spans: DataFrame) -> DataFrame:
-    """Add a column for each labeler: 1 for, 0 against; no context counts against, weakly, as its reliability will tell."""
-    by_kind = lambda patterns, c: F.coalesce(*(F.when(F.col("kind") == k, c.rlike(p)) for k, p in patterns.items())).cast("int")
+    """Add a column for each labeler (1 for, 0 against) and for each feature of the span.
+
+    No context counts against, weakly, as its reliability will tell.
+    """
+    of = lambda values: F.coalesce(*(F.when(F.col("kind") == k, v) for k, v in values.items())).cast("int")
+    match = lambda patterns, c: of({k: F.col(c).rlike(p) for k, p in patterns.items()})
+    length = F.char_length("value")
     return spans.select(
-        "*", F.col("strict").cast("int").alias("v_strict"), by_kind(GAZETTEER, F.col("value")).alias("v_gazetteer"),
-        by_kind(CONTEXT, F.col("before")).alias("v_context"), by_kind(SHAPE, F.col("value")).alias("v_shape"),
+        "*", match(GAZETTEER, "value").alias("v_gazetteer"), match(CONTEXT, "before").alias("v_context"), match(SHAPE, "value").alias("v_shape"),
+        (~F.col("before").rlike(r"[A-Za-z0-9.,:_/-]$")).cast("int").alias("v_apart"),
+        of({k: length.between(low, high) for k, (low, high) in LENGTH.items()}).alias("f_length"),
+        (F.size(F.array_distinct(F.split(F.regexp_replace("value", r"[^A-Za-z0-9]", ""), ""))) > 4).cast("int").alias("f_varied"),
     )
 
 
-def reliabilities(counts: dict[tuple[int, ...], int], rounds: int = 100) -> dict[tuple[int, ...], float]:
-    """Probability of each vote vector to mark a true span, by expectation-maximisation.
+def reliabilities(counts: dict[tuple[int, ...], int], steps: int = 100) -> dict[tuple[int, ...], float]:
+    """Probability that a candidate is personal data, by its votes and whether it is a strict span (the first entry), by expectation-maximisation.
 
     Labelers are taken as independent given the truth, each with its own rates of voting for
-    true and for false spans. Rates start from the view that labelers are right more often than not.
+    true and for false spans. A labeler never counts against what it votes for: where its rate for false spans
+    comes out higher, it has no say.
     """
-    total, n = sum(counts.values()), len(next(iter(counts)))
-    prior, yes, no = 0.5, [0.8] * n, [0.3] * n
+    total, n = sum(counts.values()), len(next(iter(counts))) - 1
+    prior, yes, no = 0.5, [0.7] * n, [0.2] * n
     chance: dict[tuple[int, ...], float] = {}
-    for _ in range(rounds):
+    for _ in range(steps):
         for v in counts:
-            true = prior * math.prod(p if x else 1 - p for x, p in zip(v, yes, strict=True))
-            false = (1 - prior) * math.prod(p if x else 1 - p for x, p in zip(v, no, strict=True))
-            chance[v] = true / (true + false)
+            true = prior * math.prod(p if x else 1 - p for x, p in zip(v[1:], yes, strict=True))
+            false = (1 - prior) * math.prod(p if x else 1 - p for x, p in zip(v[1:], no, strict=True))
+            chance[v] = SURE if v[0] else true / (true + false)
+        loose = sum(c for v, c in counts.items() if not v[0])
+        prior = (sum(c * chance[v] for v, c in counts.items() if not v[0]) + 1) / (loose + 2)
         mass = sum(c * chance[v] for v, c in counts.items())
-        prior = (mass + 1) / (total + 2)
         for k in range(n):
-            voted = sum(c * chance[v] for v, c in counts.items() if v[k])
-            against = sum(c * (1 - chance[v]) for v, c in counts.items() if v[k])
-            yes[k], no[k] = (voted + 1.6) / (mass + 2), (against + 0.6) / (total - mass + 2)
+            voted = sum(c * chance[v] for v, c in counts.items() if v[k + 1])
+            against = sum(c * (1 - chance[v]) for v, c in counts.items() if v[k + 1])
+            yes[k], no[k] = (voted + 1.4) / (mass + 2), (against + 0.4) / (total - mass + 2)
+            if yes[k] < no[k]:
+                yes[k] = no[k] = (voted + against + 1) / (total + 2)
     return chance
 
 
 def train_classifier(counts: dict[tuple[int, ...], int], chance: dict[tuple[int, ...], float], steps: int = 500) -> list[float]:
-    """Weights (the first is the constant) of a logistic regression of the probabilities on the votes."""
-    weights, total = [0.0] * (1 + len(next(iter(counts)))), sum(counts.values())
+    """Weights (the first is the constant) of a logistic regression of the probabilities on votes and features.
+
+    ``counts`` has the features after the votes, ``chance`` the votes alone. Whether a span is strict is not an input.
+    """
+    n = len(next(iter(chance)))
+    weights, total = [0.0] * len(next(iter(counts))), sum(counts.values())
     for _ in range(steps):
         slope = [-0.001 * w for w in weights]
         for v, c in counts.items():
-            p = 1 / (1 + math.exp(-weights[0] - sum(w for w, x in zip(weights[1:], v, strict=True) if x)))
-            for k, x in enumerate((1, *v)):
-                slope[k] += x * c * (chance[v] - p) / total
+            p = 1 / (1 + math.exp(-weights[0] - sum(w for w, x in zip(weights[1:], v[1:], strict=True) if x)))
+            for k, x in enumerate((1, *v[1:])):
+                slope[k] += x * c * (chance[v[:n]] - p) / total
         weights = [w + 2 * s for w, s in zip(weights, slope, strict=True)]
     return weights
 
 
+def classifier(seen: dict[tuple[int, ...], int]) -> list[float]:
+    """Weights for one kind, from how many candidates have each (strict, votes..., features...)."""
+    by_votes: dict[tuple[int, ...], int] = defaultdict(int)
+    for v, c in seen.items():
+        by_votes[v[: len(LABELERS) + 1]] += c
+    return train_classifier(seen, reliabilities(by_votes))
+
+
 def personal_data(docs: DataFrame) -> DataFrame:
     """(doc_id, _text, base, spans) of every document: arrays of (kind, start, end), in that order.
 
@@ -156,13 +185,13 @@ def personal_data(docs: DataFrame) -> DataFrame:
     share a doc_id are told apart by their texts.
     """
     found = stored(votes(matches(docs).filter(~F.col("strict") | checked(F.col("kind"), F.col("value")))), "candidates")
-    names = [f"v_{name}" for name in LABELERS]
+    names = [*(f"v_{name}" for name in LABELERS), *(f"f_{name}" for name in FEATURES)]
     counts: dict[str, dict[tuple[int, ...], int]] = defaultdict(dict)
-    for r in found.groupBy("kind", *names).count().collect():  # 4 kinds of 16 vote vectors at most
-        counts[r["kind"]][tuple(r[n] for n in names)] = r["count"]
+    for r in found.groupBy("kind", F.col("strict").cast("int").alias("sure"), *names).count().collect():  # 4 kinds of 128 vectors at most
+        counts[r["kind"]][tuple(r[n] for n in ("sure", *names))] = r["count"]
     taken = F.lit(False)
     for kind, seen in counts.items():
-        weights = train_classifier(seen, reliabilities(seen))
+        weights = classifier(seen)
         score = sum((w * F.col(n) for w, n in zip(weights[1:], names, strict=True)), F.lit(weights[0]))
         taken = taken | (F.col("kind") == kind) & (score > 0)
 

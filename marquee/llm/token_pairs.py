@@ -20,7 +20,6 @@ import hashlib
 import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +33,7 @@ from marquee.llm.tables import stored
 from marquee.llm.tokenizing import byte_values, word_encoder
 
 SEGMENTS = 256
+UNITS_AT_ONCE = 2000
 #: Pairs whose counts are sent to all tasks at once, at 16 bytes each; more pairs take more passes.
 PAIRS_AT_ONCE = 12_000_000
 #: A blank or line end before a word, the word, and white space that ends the text.
@@ -119,7 +119,7 @@ class Aligner:
     ``known`` keeps what was found, for up to ``most_units`` units and those of the texts at hand.
     """
 
-    def __init__(self, tokenizer_json: str, piece_model: bytes, most_units: int = 800_000):
+    def __init__(self, tokenizer_json: str, piece_model: bytes, most_units: int = 1_100_000):
         self.known: dict[str, tuple[str, int, int, int, bytes] | None] = {}
         self.most_units = most_units
         self.a = word_encoder(tokenizer_json)
@@ -159,38 +159,45 @@ class Aligner:
 
     def align(self, units: list[str]) -> list[tuple[str, int, int, int, bytes] | None]:
         """For each unit (groups as text, ids of the first, ids of the second, groups, linked pairs), or None where the tokens' bytes are not the unit's."""
+        open_ended = {i for i, u in enumerate(units) if u[-1].isspace()}  # more white space after them would change their tokens
+        found = dict(zip((i for i in range(len(units)) if i not in open_ended), self.align_joined([u for i, u in enumerate(units) if i not in open_ended]), strict=True))
+        return [self.align_joined([u])[0] if i in open_ended else found[i] for i, u in enumerate(units)]
+
+    def align_joined(self, units: list[str]) -> list[tuple[str, int, int, int, bytes] | None]:
+        """:meth:`align` for units that may follow each other in one text, which is faster to encode than many."""
+        if len(units) > UNITS_AT_ONCE:
+            return [x for i in range(0, len(units), UNITS_AT_ONCE) for x in self.align_joined(units[i : i + UNITS_AT_ONCE])]
         if not units:
             return []
-        first = [self.a(u) for u in units]
-        # The second tokenizer puts a blank of its own first, which only units with one need.
-        pieces = self.b.encode([u[1:] if u[0] == " " else u for u in units], num_threads=1)
-        pieces = [p if u[0] == " " else p[1:] for u, p in zip(units, pieces, strict=True)]
-        ids = np.fromiter(chain.from_iterable(first), np.int64), np.fromiter(chain.from_iterable(pieces), np.int64)
-        counts = np.array([len(p) for p in first]), np.array([len(p) for p in pieces])
-        data = [u.encode() for u in units]
-        edges = np.cumsum([len(d) for d in data])
+        text = "".join(units)
+        data = text.encode()
+        # The second tokenizer puts a blank of its own first, which only a text with one needs.
+        ids = self.a(text), self.b.encode(text[1:], num_threads=1) if text[0] == " " else self.b.encode(text, num_threads=1)[1:]
+        whole = all(b"".join(map(table.__getitem__, i)) == data for table, i in zip((self.a_bytes, self.b_bytes), ids, strict=True))
+        ids = [np.array(i, np.int64) for i in ids]
         ends = [np.cumsum(size[i]) for size, i in zip(self.sizes, ids, strict=True)]
-        joined = [b"".join(map(table.__getitem__, i.tolist())) for table, i in zip((self.a_bytes, self.b_bytes), ids, strict=True)]
-        if not all(j == b"".join(data) and np.array_equal(np.append(0, e)[np.cumsum(n)], edges) for j, e, n in zip(joined, ends, counts, strict=True)):
-            if len(units) == 1:
-                return [None]
+        edges = np.cumsum([len(u) for u in units] if text.isascii() else [len(u.encode()) for u in units])
+        if whole:
+            marks = np.zeros(len(data) + 1, np.int8)  # 1 where the first ends a token, 2 where the second does, 3 for both
+            marks[ends[0]] = 1
+            marks[ends[1]] += 2
+            whole = bool((marks[edges] == 3).all())
+        if not whole:
             half = len(units) // 2
-            return self.align(units[:half]) + self.align(units[half:])
+            return self.align_joined(units[:half]) + self.align_joined(units[half:]) if half else [None]
         # Between two ends of either kind, one token of each lies.
-        points = np.union1d(*ends)
-        pairs = ids[0][np.searchsorted(ends[0], points)] << 32 | ids[1][np.searchsorted(ends[1], points)]
-        cuts = np.intersect1d(*ends, assume_unique=True)
+        points, cuts = np.flatnonzero(marks), np.flatnonzero(marks == 3)
+        pairs = (ids[0][np.searchsorted(ends[0], points)] << 32 | ids[1][np.searchsorted(ends[1], points)]).tobytes()
         group = [np.searchsorted(cuts, e) for e in ends]
-        text = [np.where(cuts[g] == e, last[i], inner[i]) for g, e, i, last, inner in zip(group, ends, ids, self.last, self.inner, strict=True)]
+        said = [np.where(marks[e] == 3, last[i], inner[i]) for e, i, last, inner in zip(ends, ids, self.last, self.inner, strict=True)]
         order = np.argsort(np.concatenate([2 * group[0], 2 * group[1] + 1]), kind="stable")
-        text = np.concatenate(text)[order].tolist()
-        to = np.cumsum(counts[0] + counts[1]).tolist()
-        n_groups = np.diff(np.searchsorted(cuts, edges, "right"), prepend=0).tolist()
-        links = (8 * np.searchsorted(points, edges, "right")).tolist()
-        pairs = pairs.tobytes()
+        said = np.concatenate(said)[order].tolist()
+        to = [np.searchsorted(e, edges, "right") for e in (*ends, cuts, points)]
+        n_a, n_b, n_groups = (np.diff(t, prepend=0).tolist() for t in to[:3])
+        texts, links = (to[0] + to[1]).tolist(), (8 * to[3]).tolist()
         return [
-            ("".join(text[s:e])[:-1], a, b, g, pairs[i:j])
-            for s, e, a, b, g, i, j in zip([0, *to], to, counts[0].tolist(), counts[1].tolist(), n_groups, [0, *links], links)
+            ("".join(said[s:e])[:-1], a, b, g, pairs[i:j])
+            for s, e, a, b, g, i, j in zip([0, *texts], texts, n_a, n_b, n_groups, [0, *links], links)
         ]
 
 

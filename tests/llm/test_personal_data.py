@@ -1,5 +1,6 @@
 """Personal data against plain Python; all addresses and numbers are made up for the test."""
 
+import random
 import re
 
 from marquee.llm import personal_data
@@ -46,8 +47,30 @@ def test_base_spans(spark):
 
 def test_reliabilities_find_the_bad_labeler():
     """Three labelers that agree and one that votes at random: the votes of the first three decide."""
-    counts = {(a, b, c, d): 90 if a == b == c else 5 for a in (0, 1) for b in (0, 1) for c in (0, 1) for d in (0, 1)}
+    counts = {(0, a, b, c, d): 90 if a == b == c else 5 for a in (0, 1) for b in (0, 1) for c in (0, 1) for d in (0, 1)}
     chance = personal_data.reliabilities(counts)
-    assert chance[1, 1, 1, 0] > 0.9 and chance[0, 0, 0, 1] < 0.1 and abs(chance[1, 1, 1, 0] - chance[1, 1, 1, 1]) < 0.05
+    assert chance[0, 1, 1, 1, 0] > 0.9 and chance[0, 0, 0, 0, 1] < 0.1 and abs(chance[0, 1, 1, 1, 0] - chance[0, 1, 1, 1, 1]) < 0.05
     weights = personal_data.train_classifier(counts, chance)
     assert weights[0] < 0 < min(weights[1:4]) and abs(weights[4]) < 0.5
+
+
+def test_strict_spans_keep_their_class():
+    """Addresses in which hardly any labeler has a say still score high, and so do others that look the same."""
+    counts = {(1, 0, 0, 1, 1, 1, 1): 170, (1, 1, 0, 1, 1, 1, 1): 10, (0, 0, 0, 0, 0, 1, 1): 40}
+    weights = personal_data.classifier(counts)
+    score = lambda *v: weights[0] + sum(w for w, x in zip(weights[1:], v, strict=True) if x)
+    assert score(0, 0, 1, 1, 1, 1) > 2 and score(0, 0, 0, 0, 1, 1) < 0
+
+
+def test_spans_without_a_strict_form_are_added(spark):
+    rng = random.Random(4)
+    number = lambda n: "".join(rng.choice("0123456789") for _ in range(n))
+    name = lambda: "".join(rng.choice("abcdeklmnor") for _ in range(7))
+    texts = [f"Please call +49 {number(3)} {number(3)}-{number(4)} or write to {name()}@{name()}.com today" for _ in range(60)]
+    personal = [f"Please call 0{number(2)} {number(3)}-{number(4)} today" for _ in range(20)] + [f"Please write to {name()} (at) {name()}.com today" for _ in range(20)]
+    others = [f"part x{number(4)}/{number(4)}.{number(3)} of lot {name()}" for _ in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts + personal + others)), "doc_id long, text string")
+    found = {r["doc_id"]: len(r["spans"]) - len(r["base"]) for r in personal_data.personal_data(docs).collect()}
+    assert sum(found[i] for i in range(60)) == 0
+    assert sum(found[i] == 1 for i in range(60, 100)) >= 36
+    assert sum(found[i] for i in range(100, 140)) <= 2
