@@ -6,8 +6,9 @@ share of bytes that its two sides' shards make up), until each leaf is one shard
 Medians are found for all nodes at once, by counting bytes in ever finer ranges of
 the sort key; no node's rows meet in one task.
 
-Inside a cut the key goes on with a hash of the text and then of the doc_id, so equal
-texts stay together as far as the sizes allow, and a hot value splits evenly.
+Equal texts belong together: they take the metadata of the one with the smallest doc_id, and inside a cut the key
+goes on with a hash of the text and then of the doc_id. A cut goes through a group of equal texts only where
+the group is too large to stay whole.
 """
 
 from __future__ import annotations
@@ -15,22 +16,58 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.tables import numbered, stored
 
 KEY_BITS, STEP_BITS = 62, 10
+#: Of a key's bits, those after the place: a hash of the text, then one of the doc_id.
+TIE_BITS, TEXT_BITS = 41, 26
 
 
-def place(c: Column, kind: str) -> Column:
-    """A value's place in its order, from 0 to 1: text by its first six bytes, numbers by magnitude. Null is 0."""
-    if kind == "string":
-        first = F.rpad(F.substring(F.encode(c, "UTF-8"), 1, 6), 6, F.lit(bytearray(1)))
-        return F.coalesce(F.conv(F.hex(first), 16, 10).cast("double") / float(1 << 48), F.lit(0.0))
+def ranks(rows: DataFrame, column: str) -> DataFrame:
+    """(value, rank) of all distinct values of a column, the rank from 0 to 1. Null is the first.
+
+    Values are dealt into ranges, and each is numbered on its own, from where the one before it ends.
+    """
+    values = stored(rows.select(F.col(column).alias("value")).distinct().repartitionByRange("value").withColumn("part", F.spark_partition_id()), "values")
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # a row per range
+    starts = values.groupBy("part").agg(F.count("*").alias("n")).select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    nth = F.row_number().over(Window.partitionBy("part").orderBy("value")) - 1
+    last = max(1, values.count() - 1)
+    return values.withColumn("nth", nth).join(F.broadcast(starts), "part").select("value", ((F.col("start") + F.col("nth")) / last).alias("rank"))
+
+
+def magnitude(c: Column) -> Column:
+    """A number's place in its order, from 0 to 1. Null is 0."""
     return F.coalesce(F.log1p(F.greatest(c.cast("double"), F.lit(0.0))) / 45.0, F.lit(0.0))
 
 
+def metadata_places(docs: DataFrame, dimensions: Sequence[str], size: Column) -> DataFrame:
+    """(doc_id, size, text_crc32, _tie, _d0, ...): each document's place in every dimension; equal texts share theirs."""
+    kinds = dict(docs.dtypes)
+    text = F.coalesce("text", F.lit(""))
+    rows = docs.select(
+        F.col("doc_id").cast("long"), size.alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("_text"),
+        *(F.col(c).alias(f"_m{k}") for k, c in enumerate(dimensions)),
+    )
+    for k, c in enumerate(dimensions):
+        if kinds[c] == "string":
+            of = ranks(rows, f"_m{k}").withColumnsRenamed({"value": "_value", "rank": f"_d{k}"})
+            rows = rows.join(of, F.col(f"_m{k}").eqNullSafe(F.col("_value"))).drop("_value")
+        else:
+            rows = rows.withColumn(f"_d{k}", magnitude(F.col(f"_m{k}")))
+    rows = stored(rows.drop(*(f"_m{k}" for k in range(len(dimensions)))), "places")
+    dims = [f"_d{k}" for k in range(len(dimensions))]
+    first = F.min(F.struct("doc_id", *dims)).alias("_first")
+    copies = stored(rows.groupBy("_text", "text_crc32").agg(F.count("*").alias("_n"), first).filter("_n > 1").drop("_n"), "equal-texts")
+    like = F.shiftrightunsigned("_text", 64 - TEXT_BITS) * (1 << (TIE_BITS - TEXT_BITS)) + F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - TIE_BITS + TEXT_BITS)
+    return rows.join(copies, ["_text", "text_crc32"], "left").select(
+        "doc_id", "size", "text_crc32", like.alias("_tie"), *(F.coalesce(f"_first.{d}", d).alias(d) for d in dims), magnitude(F.col("size")).alias(f"_d{len(dims)}")
+    )
+
+
 def cut_nodes(rows: DataFrame, nodes: dict[int, dict], exact_bytes: float) -> dict[int, int]:
     """For each node, the sort key up to which its rows go left: as near as can be to its share of the bytes.
 
@@ -69,6 +106,23 @@ def cut_nodes(rows: DataFrame, nodes: dict[int, dict], exact_bytes: float) -> di
     return found
 
 
+def whole_groups(rows: DataFrame, cuts: dict[int, int], most_bytes: float) -> dict[int, int]:
+    """``cuts`` moved to the nearer end of the group of equal texts that they go through, where it has no more than ``most_bytes``."""
+    if not cuts:
+        return cuts
+    low = TIE_BITS - TEXT_BITS
+    at = F.broadcast(rows.sparkSession.createDataFrame(list(cuts.items()), "of int, cut long"))
+    inside = rows.join(at, (F.col("node") == F.col("of")) & (F.shiftright("key", low) == F.shiftright("cut", low)))
+    left = F.sum(F.when(F.col("key") <= F.col("cut"), F.col("size")).otherwise(0))
+    sizes = {r["node"]: (r["size"], r["left"]) for r in inside.groupBy("node").agg(F.sum("size").alias("size"), left.alias("left")).collect()}  # a row per node
+    moved = {}
+    for n, cut in cuts.items():
+        size, left = sizes.get(n, (0, 0))
+        first = cut >> low << low
+        moved[n] = cut if size > most_bytes else first + (1 << low) - 1 if 2 * left >= size else first - 1
+    return moved
+
+
 def kd_shards(docs: DataFrame, shards: int | None = None, target_bytes: int | None = None, dimensions: Sequence[str] = ("lang", "source")) -> DataFrame:
     """Assign every document to a shard: doc_id, size, text_crc32, shard and slot.
 
@@ -76,18 +130,12 @@ def kd_shards(docs: DataFrame, shards: int | None = None, target_bytes: int | No
     Give the number of ``shards`` or the ``target_bytes`` of each. ``dimensions`` are
     columns of ``docs``; the text's size is one more. ``slot`` numbers a shard's
     documents from 0 without gaps. Sizes differ by about one document or a
-    thousandth of a shard; with fewer documents than shards some stay empty.
-    Rows that share a doc_id or text are placed one by one.
+    hundredth of a shard for each cut that leads to it; with fewer documents than shards some stay empty.
+    Equal texts are in one shard, unless together they are larger than that.
     """
-    kinds = dict(docs.dtypes)
     dims = [f"_d{k}" for k in range(len(dimensions) + 1)]
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 16
-    like = F.shiftrightunsigned(F.xxhash64(F.coalesce("text", F.lit(""))), 43)
-    rows = stored(docs.select(
-        F.col("doc_id").cast("long"), size.alias("size"), F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
-        (like * (1 << 20) + F.shiftrightunsigned(F.xxhash64("doc_id"), 44)).alias("_tie"),
-        *(place(F.col(c), kinds[c]).alias(d) for c, d in zip(dimensions, dims, strict=False)), place(size, "bigint").alias(dims[-1]),
-    ), "sizes")
+    rows = stored(metadata_places(docs, dimensions, size), "sizes")
     total = rows.agg(F.sum("size")).first()[0] or 0
     shards = shards or max(1, math.ceil(total / target_bytes))
     exact = total / shards / 1000
@@ -107,8 +155,9 @@ def kd_shards(docs: DataFrame, shards: int | None = None, target_bytes: int | No
         tree = placed.sparkSession.createDataFrame([(n, x["dim"], float(x["low"]), float(x["span"])) for n, x in nodes.items()] or [(-1, 0, 0.0, 1.0)], "_of int, _dim int, _low double, _span double")
         value = F.element_at(F.array(*dims), F.col("_dim") + 1)
         scaled = F.floor((value - F.col("_low")) / F.col("_span") * float((1 << 21) - 1)).cast("long")
-        keyed = placed.join(F.broadcast(tree), F.col("node") == F.col("_of"), "left").withColumn("key", F.shiftleft(scaled, 41) + F.col("_tie"))
-        cuts = cut_nodes(keyed.filter("key is not null").select("node", "key", "size"), nodes, exact)
+        keyed = placed.join(F.broadcast(tree), F.col("node") == F.col("_of"), "left").withColumn("key", F.shiftleft(scaled, TIE_BITS) + F.col("_tie"))
+        keyed = stored(keyed, "keys")
+        cuts = whole_groups(keyed, cut_nodes(keyed.filter("key is not null").select("node", "key", "size"), nodes, exact), 25 * exact)
         after = placed.sparkSession.createDataFrame([(n, cuts[n]) for n in nodes] or [(-1, 0)], "_node int, _cut long")
         right = F.when(F.col("key") > F.col("_cut"), 1).otherwise(0)
         placed = keyed.join(F.broadcast(after), F.col("node") == F.col("_node"), "left").select(*rows.columns, (F.col("node") * 2 + right).alias("node"))
@@ -119,6 +168,10 @@ def kd_shards(docs: DataFrame, shards: int | None = None, target_bytes: int | No
 
 
 def write_shards(docs: DataFrame, shards: DataFrame, folder: str) -> None:
-    """Write the documents to ``folder``, one subfolder per shard, by the shards that :func:`kd_shards` gave them."""
-    of = shards.select(F.col("doc_id").alias("_doc_id"), F.col("shard").alias("_shard"))
-    docs.join(of, docs["doc_id"].eqNullSafe(of["_doc_id"])).drop("_doc_id").write.partitionBy("_shard").parquet(folder)
+    """Write the documents to ``folder``, one subfolder per shard, by the shards that :func:`kd_shards` gave them.
+
+    Rows that share a doc_id are told apart by their texts; those that share both go to one shard.
+    """
+    of = shards.groupBy(F.col("doc_id").alias("_doc_id"), F.col("text_crc32").alias("_crc32")).agg(F.min("shard").alias("_shard"))
+    same = docs["doc_id"].eqNullSafe(F.col("_doc_id")) & (F.crc32(F.coalesce(docs["text"], F.lit("")).cast("binary")) == F.col("_crc32"))
+    docs.join(of, same).drop("_doc_id", "_crc32").write.partitionBy("_shard").parquet(folder)

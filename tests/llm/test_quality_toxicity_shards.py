@@ -83,3 +83,29 @@ def test_shards_are_even_and_gapless(spark):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert sharding.kd_shards(docs.limit(0), shards=7).count() == 0
     assert sharding.kd_shards(docs.limit(2), target_bytes=1).count() == 2
+
+
+def test_equal_texts_share_a_shard(spark, tmp_path):
+    rng = random.Random(8)
+    names = ["website-a", "website-b", "website-c", None]  # alike in their first letters
+    texts = ["".join(rng.choice("abcdef ") for _ in range(rng.randint(20, 400))) for _ in range(1500)]
+    rows = [(i, texts[i], rng.choice(names), "x") for i in range(1500)]
+    rows += [(2000 + i, texts[i % 300], rng.choice(names), "y") for i in range(600)] + [(7, "other text", "website-a", "x"), (8, texts[8], "website-a", "x"), (None, None, None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, shard string")
+    shards = sharding.kd_shards(docs, shards=8, dimensions=["source"])
+    found = shards.collect()
+    assert len(found) == len(rows)
+    of, sizes = defaultdict(set), defaultdict(int)
+    for r in found:
+        of[r["text_crc32"]].add(r["shard"])
+        sizes[r["shard"]] += r["size"]
+    assert all(len(s) == 1 for s in of.values())
+    mean = sum(sizes.values()) / 8
+    assert len(sizes) == 8 and all(0.9 * mean < s < 1.1 * mean for s in sizes.values())
+    sharding.write_shards(docs, shards, f"{tmp_path}/out")
+    assert spark.read.parquet(f"{tmp_path}/out").count() == len(rows)
+
+
+def test_ranks_of_values(spark):
+    values = spark.createDataFrame([(v,) for v in ["b", "a", None, "c", "a", "bb"]], "v string")
+    assert {r["value"]: r["rank"] for r in sharding.ranks(values, "v").collect()} == {None: 0.0, "a": 0.25, "b": 0.5, "bb": 0.75, "c": 1.0}
