@@ -27,7 +27,7 @@ def keep_first(kept: np.ndarray, new: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return both[first], both[first & ~old], both[~first & old]
 
 
-def first_arrivals(ratings: DataFrame, parts: int = 64) -> DataFrame:
+def first_arrivals(ratings: DataFrame, parts: int = 4) -> DataFrame:
     """A stream of changes to the set of distinct ratings, each rating with its earliest ``loaded_at``.
 
     ``sign`` is 1 for a rating to add and -1 for one to take back, as an earlier copy has come. So the sum over
