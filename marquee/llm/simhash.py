@@ -2,11 +2,12 @@
 
 Fingerprints within a few bits of each other are to be found without comparing all
 pairs. Cut the 64 bits into three parts; of two fingerprints that differ in ``bits``
-places, some part differs in ``bits // 3`` at most. For each part the anchors are the
-4,096 words of the binary Golay code: every part lies within 3 bits of exactly one of
-them, its home. A fingerprint is copied to each anchor within 3 + ``bits // 3`` bits of a
-part (about five, for up to five bits), so both members of a link meet at the home of
-either. Each anchor compares its own fingerprints with all that came to it.
+places, some two parts together differ in ``2 * bits // 3`` at most. The anchors of two
+parts are pairs of words of the binary Golay code, 16.8 million; every part lies within
+3 bits of exactly one of its 4,096 words. A linked pair has a point halfway between its
+members, and the anchor nearest to that point is at most the covering radius plus half
+their distance away from both. So a fingerprint is copied to each anchor that is no farther
+(about 29, for up to 4 bits), and those that meet at an anchor are compared.
 
 Equal texts and equal fingerprints count once. An anchor returns a spanning forest of its
 links, never all pairs, and crowded anchors are split into cells of bounded size.
@@ -16,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +30,9 @@ from marquee.llm.tables import stored
 
 SEED = 42
 PARTS = ((0, 22), (22, 21), (43, 21))  # first bit, bits
-GOLAY_BITS, COVERING_RADIUS = 23, 3
-CELL = 16_384
+COVERING_RADIUS = 3
+CELL = 8_192
+BUCKET_ROWS = 250_000
 
 
 def fingerprint(text: bytes, shingle: int = 4) -> int:
@@ -74,9 +77,18 @@ def anchors() -> np.ndarray:
     return words
 
 
+def beside(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of all pairs of equal entries in two ascending arrays."""
+    first = np.searchsorted(right, left, "left")
+    times = np.searchsorted(right, left, "right") - first
+    one = np.repeat(np.arange(len(left)), times)
+    inside = np.arange(len(one)) - np.repeat(np.cumsum(times) - times, times)
+    return one, first[one] + inside
+
+
 def near_anchors(prints: DataFrame, bits: int) -> DataFrame:
-    """(fingerprint, part, anchor, home): each fingerprint at all anchors where a link of it may show."""
-    reach = COVERING_RADIUS + bits // len(PARTS)
+    """(fingerprint, anchor): each fingerprint at all anchors where a link of it may show."""
+    reach = (2 * bits // len(PARTS) + 1) // 2  # beyond the covering radius, over both parts
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code = anchors()
@@ -84,59 +96,73 @@ def near_anchors(prints: DataFrame, bits: int) -> DataFrame:
             values = np.asarray(batch.column("fingerprint"))
             for at in range(0, len(values), 1024):
                 some = values[at : at + 1024]
-                for part, (first, width) in enumerate(PARTS):
+                near = []
+                for first, width in PARTS:
                     piece = (some >> first) & ((1 << width) - 1)
                     away = np.bitwise_count(piece[:, None] ^ code[None, :])
-                    row, anchor = np.nonzero(away <= reach)
-                    yield pa.RecordBatch.from_pydict({
-                        "fingerprint": some[row], "part": np.full(len(row), part, np.int32),
-                        "anchor": anchor.astype(np.int32), "home": away[row, anchor] <= COVERING_RADIUS,
-                    })
-
-    return prints.mapInArrow(placed, "fingerprint long, part int, anchor int, home boolean")
-
-
-def forest(own: np.ndarray, others: np.ndarray, bits: int) -> list[tuple[int, int]]:
-    """Links from ``own`` to ``others`` of at most ``bits`` bits, without those that earlier ones imply."""
-    group = np.arange(len(others))
-    links = []
-    for at in range(0, len(own), 256):
-        some = own[at : at + 256]
-        apart = some[:, None] ^ others[None, :]
-        close = np.bitwise_count(apart.view(np.uint64)) <= bits
-        for row in np.flatnonzero((close & (apart != 0)).any(axis=1)):
-            met = np.flatnonzero(close[row])
-            groups = group[met]
-            itself = not apart[row, met].all()
-            if itself and (groups == groups[0]).all():
-                continue
-            found, first = np.unique(groups, return_index=True)
-            links += [(int(some[row]), int(others[c])) for c in met[first] if apart[row, c]]
-            if len(found) > 1:
-                group[np.isin(group, found)] = found[0]
-    return links
+                    row, word = np.nonzero(away <= COVERING_RADIUS + reach)
+                    near.append((row, word, np.maximum(away[row, word].astype(np.int64) - COVERING_RADIUS, 0)))
+                for pair, ((row, word, beyond), (row_2, word_2, beyond_2)) in enumerate(combinations(near, 2)):
+                    one, two = beside(row, row_2)
+                    met = beyond[one] + beyond_2[two] <= reach
+                    one, two = one[met], two[met]
+                    anchor = (pair << 24) + (word[one] << 12) + word_2[two]
+                    yield pa.RecordBatch.from_pydict({"fingerprint": some[row[one]], "anchor": anchor})
+
+    return prints.mapInArrow(placed, "fingerprint long, anchor long")
+
+
+def forest(cells: np.ndarray, values: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links between values of one cell that differ in at most ``bits`` bits.
+
+    Links that those between closer rows imply are left out, so groups of any size return few.
+    """
+    order = np.lexsort((values, cells))
+    cells, values = cells[order], values[order]
+    group = np.arange(len(values))
+    here, apart = group[:-1], 0
+    found = [values[:0]], [values[:0]]
+    while len(here):
+        apart += 1
+        here = here[here + apart < len(values)]
+        here = here[cells[here] == cells[here + apart]]
+        a = here[np.bitwise_count((values[here] ^ values[here + apart]).view(np.uint64)) <= bits]
+        a = a[group[a] != group[a + apart]]
+        found[0].append(values[a])
+        found[1].append(values[a + apart])
+        b = a + apart
+        while len(a):  # join the groups of all new links
+            low, high = np.minimum(group[a], group[b]), np.maximum(group[a], group[b])
+            np.minimum.at(group, high, low)
+            while (group[group] != group).any():
+                group = group[group]
+            open_ = group[a] != group[b]
+            a, b = a[open_], b[open_]
+    return np.concatenate(found[0]), np.concatenate(found[1])
 
 
 def near_links(prints: DataFrame, bits: int) -> DataFrame:
     """(a, b): links between distinct fingerprints that join all those within ``bits`` bits of each other.
 
-    An anchor with many fingerprints is dealt into a square of cells: its own ones by
-    rows, all that came to it by columns, so every pair still meets in one cell.
+    The fingerprints at a crowded anchor are dealt into lines, and each two lines make a
+    cell, so every pair still meets. Cells travel in buckets of bounded size.
     """
     at = stored(near_anchors(prints, bits), "anchors")
-    sides = at.groupBy("part", "anchor").agg(F.ceil(F.count("*") / F.lit(CELL)).cast("int").alias("side"))  # 3 x 4,096 rows at most
-    split = at.join(F.broadcast(sides), ["part", "anchor"])
-    line = F.pmod(F.xxhash64("fingerprint"), F.col("side")).cast("int")
-    every = F.sequence(F.lit(0), F.col("side") - 1)
-    rows = split.filter("home").select("part", "anchor", "fingerprint", line.alias("row"), F.explode(every).alias("column"), F.lit(True).alias("own"))
-    columns = split.select("part", "anchor", "fingerprint", F.explode(every).alias("row"), line.alias("column"), F.lit(False).alias("own"))
+    crowded = at.groupBy("anchor").agg(F.ceil(F.count("*") / F.lit(CELL)).cast("int").alias("lines")).filter("lines > 1")
+    lines = F.coalesce("lines", F.lit(1))
+    line = F.pmod(F.xxhash64("fingerprint"), lines).cast("int")
+    dealt = at.join(stored(crowded, "crowded-anchors"), "anchor", "left").select(
+        "anchor", "fingerprint", lines.alias("lines"), line.alias("line"), F.explode(F.sequence(F.lit(0), lines - 1)).alias("other")
+    )
+    cell = F.xxhash64("anchor", F.least("line", "other"), F.greatest("line", "other"))
+    cells = dealt.filter("lines = 1 or line <> other").select(cell.alias("cell"), "fingerprint")
+    buckets = at.count() // BUCKET_ROWS + 1
 
-    def compared(cell: pa.Table) -> pa.Table:
-        values, own = cell.column("fingerprint").to_numpy(), cell.column("own").to_numpy()
-        links = forest(values[own], values[~own], bits)
-        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+    def compared(bucket: pa.Table) -> pa.Table:
+        a, b = forest(bucket.column("cell").to_numpy(), bucket.column("fingerprint").to_numpy(), bits)
+        return pa.table({"a": a, "b": b})
 
-    return rows.union(columns).groupBy("part", "anchor", "row", "column").applyInArrow(compared, "a long, b long")
+    return cells.groupBy(F.pmod("cell", F.lit(buckets)).alias("bucket")).applyInArrow(compared, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 4, bits: int = 4) -> DataFrame:
@@ -148,8 +174,6 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, bits: int = 4) -> DataFra
     component_id unless the whole component lacks one. ``kept`` marks one document of each
     component, the first by doc_id; rows that repeat it, text and all, are the same document.
     """
-    if bits >= 2 * len(PARTS):
-        raise ValueError("anchors are laid out for up to 5 bits")
     found = stored(fingerprints(docs, shingle), "fingerprints")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_text")).alias("first")
     prints = stored(found.groupBy("fingerprint").agg(first), "distinct-fingerprints")

@@ -65,6 +65,39 @@ def test_links_join_all_close_fingerprints(spark, monkeypatch):
         assert len({roots.get(p, p) for p in prints}) == len(groups)
 
 
+def test_linked_fingerprints_share_an_anchor(spark):
+    rng = random.Random(3)
+    pairs = []
+    for _ in range(400):
+        one = rng.getrandbits(64)
+        other = one
+        for b in rng.sample(range(64), 4):
+            other ^= 1 << b
+        pairs.append(tuple(int(np.uint64(p).view(np.int64)) for p in (one, other)))
+    table = spark.createDataFrame([(p,) for pair in pairs for p in pair], "fingerprint long")
+    at = {}
+    for row in simhash.near_anchors(table, 4).collect():
+        at.setdefault(row["fingerprint"], set()).add(row["anchor"])
+    assert all(at[a] & at[b] for a, b in pairs)
+    assert sum(map(len, at.values())) < 40 * len(at)
+
+
+def test_forest_joins_cells_on_their_own():
+    rng = np.random.default_rng(4)
+    values = np.concatenate([1 << rng.integers(0, 62, 300), rng.integers(0, 1 << 62, 300)])
+    cells = rng.integers(0, 3, 600)
+    a, b = simhash.forest(cells, values, 2)
+    assert (np.bitwise_count(a ^ b) <= 2).all() and len(a) < 600
+    for cell in range(3):
+        one = set(values[(cells == cell)].tolist())
+        close = {v for v in one if v.bit_count() == 1}
+        reached, edges = {min(close)}, list(zip(a.tolist(), b.tolist(), strict=True))
+        for _ in close:
+            reached |= {y for x, y in edges if x in reached} | {x for x, y in edges if y in reached}
+        assert close <= reached
+    assert len(simhash.forest(cells[:0], values[:0], 2)[0]) == 0
+
+
 def test_anchors_cover_every_word():
     code = simhash.anchors()
     assert len(set(code.tolist())) == 4096
