@@ -18,7 +18,8 @@ As a phrase carries the bytes that its last string needs, the order of the phras
 Rows travel as packed arrays, a bucket of triggers at a time, and buckets grow in number with
 the text. Before they travel, what a batch holds twice is sent once. Triggers inside very common passages,
 followed by many different texts, are found on a sample and handled string by string, so they spread over all
-buckets; the sample changes the way, never the result.
+buckets; the sample changes the way, never the result. Copies settled in a batch need no bucket of their trigger
+and are dealt over all of them, so a passage that every document has does not fill one task.
 """
 
 from __future__ import annotations
@@ -39,6 +40,7 @@ LENGTH = 50
 TRIGGER = 18  # longer ones stand less often in texts that share nothing else
 BUCKET_BYTES = 16 << 20
 BLOCK = 1 << 20
+SETTLED_ROWS = 1 << 16
 FACTOR = 0x9E3779B97F4A7C15
 
 
@@ -159,13 +161,20 @@ def send_phrases(texts: DataFrame, buckets: int, crowded: np.ndarray) -> DataFra
             copied = later_than_first(doc_ids[doc], trigger, phrase)
             of = (trigger % np.uint64(buckets)).astype(np.uint16 if buckets < 1 << 16 else np.int32)
             by_bucket = np.argsort(of, kind="stable")
+            by_bucket = by_bucket[~copied[by_bucket]]
+            none = np.zeros(0, np.int32)
             for rows in np.split(by_bucket, np.flatnonzero(np.diff(of[by_bucket])) + 1):
-                mine, theirs = rows[~copied[rows]], rows[copied[rows]]
-                docs = np.unique(doc[rows])
-                index = np.zeros(len(doc_ids), np.int32)
-                index[docs] = np.arange(len(docs), dtype=np.int32)
-                yield batch_of([{"bucket": int(of[rows[0]]), "docs": doc_ids[docs], "doc": index[doc[mine]], "nth": nth[mine],
-                                 "trigger": (trigger[mine] // np.uint64(buckets)).astype(np.uint32), "phrase": phrase[mine], "copied_doc": index[doc[theirs]], "copied": nth[theirs]}], SENT)
+                docs, index = np.unique(doc[rows], return_inverse=True)
+                yield batch_of([{"bucket": int(of[rows[0]]), "docs": doc_ids[docs], "doc": index.astype(np.int32), "nth": nth[rows],
+                                 "trigger": (trigger[rows] // np.uint64(buckets)).astype(np.uint32), "phrase": phrase[rows], "copied_doc": none, "copied": none}], SENT)
+            settled = np.flatnonzero(copied)
+            settled = settled[np.argsort(doc[settled], kind="stable")]
+            for at in range(0, len(settled), SETTLED_ROWS):
+                rows = settled[at : at + SETTLED_ROWS]
+                docs, index = np.unique(doc[rows], return_inverse=True)
+                anywhere = int(mixed(doc_ids[docs[:1]].view(np.uint64) + np.uint64(at))[0] % np.uint64(buckets))
+                yield batch_of([{"bucket": anywhere, "docs": doc_ids[docs], "doc": none, "nth": none, "trigger": none, "phrase": none,
+                                 "copied_doc": index.astype(np.int32), "copied": nth[rows]}], SENT)
 
     return texts.mapInArrow(sent, sql(SENT))
 

@@ -49,6 +49,16 @@ def test_copies_go(spark, monkeypatch):
     assert {d: repeated_text.phrases((t or "").encode(), np.zeros(0, np.uint64))[1].sum() for d, t in rows} == {d: max(0, len((t or "").encode()) - N + 1) for d, t in rows}
 
 
+def test_a_passage_of_all_documents_fills_no_bucket(spark, monkeypatch):
+    monkeypatch.setattr(repeated_text, "SETTLED_ROWS", 100)
+    rng = random.Random(2)
+    passage = "".join(rng.choice("abcdefghij ") for _ in range(120))
+    docs = spark.createDataFrame([(i, passage.encode()) for i in range(3000)], "doc_id long, text binary").coalesce(1)
+    sent = repeated_text.send_phrases(docs, 50, np.zeros(0, np.uint64)).selectExpr("bucket", "(length(doc) + length(copied_doc)) / 4 as n")
+    sizes = [r["n"] for r in sent.groupBy("bucket").sum("n").toDF("bucket", "n").collect()]
+    assert len(sizes) > 30 and max(sizes) < sum(sizes) / 5
+
+
 def test_odd_rows(spark):
     text = "the same text of more than fifty bytes in two rows that have no id"
     docs = spark.createDataFrame([(None, text), (5, text), (5, text), (None, text)], "doc_id long, text string")
