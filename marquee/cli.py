@@ -17,7 +17,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.plans import approx, ingest, insights, model, raw, reports
+from marquee.plans import approx, audience, evaluation, ingest, insights, model, raw, reports
 from marquee.sources.results import FORMATS, write_result
 from marquee.streaming import jobs as streaming
 
@@ -28,7 +28,7 @@ REPORTS = {"leaderboard", "final_report", "rating_model_end_to_end", "model_from
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job by name, from the modules that define them."""
     found: dict[str, Callable[..., DataFrame]] = {}
-    for module in (reports, model, ingest, raw, insights, approx, streaming):
+    for module in (reports, model, ingest, raw, insights, evaluation, audience, approx, streaming):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             if fn.__module__ == module.__name__ and not name.startswith("_") and params[:2] == ["spark", "tables_dir"]:

@@ -49,6 +49,7 @@ class RatingAnalysis:
     """Staged steps of the analysis for one input folder."""
 
     outer_p, inner_p = OUTER_P, INNER_P
+    outer_salt = OUTER_SALT
     lambdas = TUNING_LAMBDAS
 
     def __init__(self, spark: SparkSession, tables_dir: str, store: TableStore | None = None):
@@ -71,6 +72,13 @@ class RatingAnalysis:
             _OPEN[k] = fresh
         return _OPEN[k]
 
+    def redrawn(self, outer_salt: str) -> "RatingAnalysis":
+        """The same analysis with another draw of the validation rows; its steps are stored on their own."""
+        again = RatingAnalysis(self.spark, self.tables_dir, self.store)
+        again.key, again.outer_salt = f"{self.key}/drawn-{outer_salt}", outer_salt
+        again.clean, again.features = self.clean, self.features
+        return again
+
     def stage(self, name: str, build, partition_by=()) -> DataFrame:
         return self.store.stage(f"analysis-{self.key}/{name}", build, partition_by)
 
@@ -99,7 +107,7 @@ class RatingAnalysis:
     @cached_property
     def outer(self) -> DataFrame:
         """Features with ``split`` dev/validation, candidate flag and repair flags."""
-        return self.repaired("outer", self.features, self.outer_p, OUTER_SALT, "dev", "validation")
+        return self.repaired("outer", self.features, self.outer_p, self.outer_salt, "dev", "validation")
 
     def repaired(self, name: str, rows: DataFrame, p: float, salt: str, fit: str, held: str) -> DataFrame:
         """``rows`` split in two. The draw is stored first, as the repair reads it once for each key."""
