@@ -75,9 +75,14 @@ class EffectModel:
         raise KeyError(name)
 
     def with_effects(self, rows: DataFrame, upto: int | None = None) -> DataFrame:
-        """``rows`` with columns ``<effect>_<slot>`` for the first ``upto`` effects."""
+        """``rows`` with columns ``<effect>_<slot>`` for the first ``upto`` effects.
+
+        The largest table comes first: if it is too large for a broadcast, the rows that are
+        shuffled for it are still narrow.
+        """
         out = rows
-        for name, key, table in self.tables[: upto if upto is not None else len(self.tables)]:
+        wanted = self.tables[: upto if upto is not None else len(self.tables)]
+        for name, key, table in sorted(wanted, key=lambda t: -self.sizes.get(t[0], 0)):
             cols = [F.col(value_col(s)).alias(f"{name}_{s}") for s in range(self.slots)]
             side = table.select(*self.by, key, *cols)
             small = name in self.sizes and self.sizes[name] <= broadcast_rows(side)
