@@ -14,7 +14,7 @@ from plain import plain_fit
 
 from marquee.operators.effects import EFFECTS
 from marquee.operators.folds import cross_validated_curve, fold_of
-from marquee.operators.similar import most_similar
+from marquee.operators.similar import most_similar, pair_sums
 from marquee.plans import insights, model
 from marquee.plans.analysis import RatingAnalysis
 
@@ -152,3 +152,10 @@ def test_similar_movies(spark):
     for block in (1000, 5):  # with and without the pairs of one user in several rows
         got = {(r["movieId"], r["rank"]): (r["similar_movieId"], r["n_common"], r["similarity"]) for r in most_similar(df, 4, 8, block).collect()}
         assert got == expected
+
+
+def test_pairs_of_few_users_stay_in_their_task(spark):
+    # User 1 rated 300 movies, which make 44,850 pairs; only three of these have a second user.
+    rated = [(1, m) for m in range(300)] + [(2, m) for m in (5, 150, 299)] + [(3, 7), (4, 8)]
+    df = spark.createDataFrame([(u, m, 1.0 + (u + m) % 5) for u, m in rated], "userId long, movieId long, rating double")
+    assert sorted((r["movieId"], r["other"], r["n"]) for r in pair_sums(df, min_common=2, block=100).collect()) == [(5, 150, 2), (5, 299, 2), (150, 299, 2)]
