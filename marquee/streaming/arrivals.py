@@ -11,34 +11,36 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 CHANGES = "userId long, movieId long, rating double, timestamp long, loaded_at timestamp, sign int"
-#: A rating of one user as it is kept in the state; times in microseconds.
-KEPT = np.dtype([("movieId", "<i8"), ("timestamp", "<i8"), ("rating", "<f8"), ("loaded_at", "<i8")])
+#: A rating as it is kept in the state; times in microseconds.
+KEPT = np.dtype([("userId", "<i8"), ("movieId", "<i8"), ("timestamp", "<i8"), ("rating", "<f8"), ("loaded_at", "<i8")])
 NO_USER, NO_MOVIE = -(1 << 63), -(1 << 63)
+# Groups that share a state. Each costs a call of Python in a batch, and its state is written anew when it gets a rating.
+GROUPS = 1 << 15
 
 
 def keep_first(kept: np.ndarray, new: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(all ratings with their first copies, those added, those taken back) after ``new`` ones have come."""
     both = np.concatenate([kept, new])
     old = np.arange(len(both)) < len(kept)
-    order = np.lexsort((~old, both["loaded_at"], both["rating"], both["timestamp"], both["movieId"]))
+    order = np.lexsort((~old, both["loaded_at"], both["rating"], both["timestamp"], both["movieId"], both["userId"]))
     both, old = both[order], old[order]
-    key = both[["movieId", "timestamp", "rating"]]
+    key = both[["userId", "movieId", "timestamp", "rating"]]
     first = np.concatenate(([True], key[1:] != key[:-1])) if len(both) else np.zeros(0, bool)
     return both[first], both[first & ~old], both[~first & old]
 
 
-def first_arrivals(ratings: DataFrame, parts: int = 4) -> DataFrame:
+def first_arrivals(ratings: DataFrame, groups: int = GROUPS) -> DataFrame:
     """A stream of changes to the set of distinct ratings, each rating with its earliest ``loaded_at``.
 
     ``sign`` is 1 for a rating to add and -1 for one to take back, as an earlier copy has come. So the sum over
-    all changes is the same however the rows are spread over batches. The state holds 32 bytes per rating, by user and
-    share of movies, so no key has more than about 1/``parts`` of a very active user's ratings.
+    all changes is the same however the rows are spread over batches. The state holds 40 bytes per rating, by a hash of
+    user and movie, so no group is larger for a very active user or a popular movie.
     """
 
     def update(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         rows = pd.concat(list(frames))
         new = np.zeros(len(rows), KEPT)
-        for name in ("movieId", "timestamp", "rating", "micros"):
+        for name in ("userId", "movieId", "timestamp", "rating", "micros"):
             new["loaded_at" if name == "micros" else name] = rows[name].to_numpy()
         kept = np.frombuffer(state.get[0], KEPT) if state.exists else np.zeros(0, KEPT)
         every, plus, minus = keep_first(kept, new)
@@ -46,7 +48,7 @@ def first_arrivals(ratings: DataFrame, parts: int = 4) -> DataFrame:
         changes = np.concatenate([plus, minus])
         if len(changes):
             yield pd.DataFrame({
-                "userId": pd.array([None if key[0] == NO_USER else key[0]] * len(changes), "Int64"),
+                "userId": pd.Series(changes["userId"]).astype("Int64").mask(changes["userId"] == NO_USER),
                 "movieId": pd.Series(changes["movieId"]).astype("Int64").mask(changes["movieId"] == NO_MOVIE),
                 "rating": changes["rating"], "timestamp": changes["timestamp"],
                 "loaded_at": pd.to_datetime(changes["loaded_at"], unit="us"), "sign": np.repeat(np.array([1, -1], np.int32), [len(plus), len(minus)]),
@@ -55,5 +57,5 @@ def first_arrivals(ratings: DataFrame, parts: int = 4) -> DataFrame:
     keyed = ratings.select(
         F.coalesce("userId", F.lit(NO_USER)).alias("userId"), F.coalesce("movieId", F.lit(NO_MOVIE)).alias("movieId"), "rating", "timestamp",
         F.unix_micros("loaded_at").alias("micros"),
-    ).withColumn("part", F.pmod(F.xxhash64("movieId"), F.lit(parts)).cast("int"))
-    return keyed.groupBy("userId", "part").applyInPandasWithState(update, CHANGES, "ratings binary", "update", GroupStateTimeout.NoTimeout)
+    ).withColumn("part", F.pmod(F.xxhash64("userId", "movieId"), F.lit(groups)).cast("int"))
+    return keyed.groupBy("part").applyInPandasWithState(update, CHANGES, "ratings binary", "update", GroupStateTimeout.NoTimeout)

@@ -39,14 +39,18 @@ from marquee.streaming.arrivals import first_arrivals
 from marquee.streaming.sink import BatchLedger, latest_per_key
 
 # Raised when what a job's checkpoint or stored batches hold changes.
-LAYOUT = 1
+LAYOUT = 2
 
+# Input of a batch, unless a number of files is given. A batch has fixed costs, so small files share one.
+BATCH_BYTES = 1 << 30
 
-def _stream(spark: SparkSession, tables_dir: str, name: str, spec: dict, files_per_batch: int) -> DataFrame:
+
+def _stream(spark: SparkSession, tables_dir: str, name: str, spec: dict, files_per_batch: int | None) -> DataFrame:
     path = table_path(tables_dir, name)
     schema = spark.read.parquet(path).schema
     # A stream takes a folder or a pattern; this pattern fits the table whether it is one file or a folder of them.
-    raw = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(f"{path[:-1]}[{path[-1]}]")
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
+    raw = spark.readStream.schema(schema).option(*limit).parquet(f"{path[:-1]}[{path[-1]}]")
     return conform(raw, spec, name)
 
 
@@ -67,12 +71,12 @@ def _run(stream: DataFrame, folder: str, handle, output_mode: str = "update") ->
     query.awaitTermination()
 
 
-def _valid_stream(spark: SparkSession, tables_dir: str, files_per_batch: int) -> DataFrame:
+def _valid_stream(spark: SparkSession, tables_dir: str, files_per_batch: int | None) -> DataFrame:
     log = _stream(spark, tables_dir, "rating_log", RATING_LOG, files_per_batch)
     return log.where(is_valid(log))
 
 
-def streaming_movie_stats(spark: SparkSession, tables_dir: str, files_per_batch: int = 1) -> DataFrame:
+def streaming_movie_stats(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Running count and mean rating per movie over distinct valid ratings."""
     folder = _job_folder(spark, tables_dir, "movie_stats")
     ledger = BatchLedger(spark, folder + "/updates")
@@ -84,7 +88,7 @@ def streaming_movie_stats(spark: SparkSession, tables_dir: str, files_per_batch:
     return current.select("movieId", "n", (F.col("total") / F.col("n")).alias("mean_rating"))
 
 
-def streaming_monthly_stats(spark: SparkSession, tables_dir: str, files_per_batch: int = 1) -> DataFrame:
+def streaming_monthly_stats(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Ratings, mean rating and late arrivals per review month, late rows included.
 
     Each batch stores what it changes per month, so the result is a sum over a few rows per batch.
@@ -104,7 +108,7 @@ def streaming_monthly_stats(spark: SparkSession, tables_dir: str, files_per_batc
     return months.where("n > 0").select("review_date", "n", (F.col("total") / F.col("n")).alias("avg_rating"), "late")
 
 
-def streaming_score_monitor(spark: SparkSession, tables_dir: str, files_per_batch: int = 1) -> DataFrame:
+def streaming_score_monitor(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Error of a fixed model on arriving ratings, per calendar month of arrival.
 
     The model is the final one of the stream's first run. It is stored beside the checkpoint, so
@@ -134,7 +138,7 @@ def streaming_score_monitor(spark: SparkSession, tables_dir: str, files_per_batc
 DROP_COLUMNS = ["drop_id", "line_no", "userId", "movieId", "rating", "timestamp", "received_at"]
 
 
-def streaming_drop_ingest(spark: SparkSession, tables_dir: str, files_per_batch: int = 1) -> DataFrame:
+def streaming_drop_ingest(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Ingest zipped deliveries as they arrive, each archive once across batches and restarts.
 
     A ledger of archive digests already taken (name, SHA-256, size) is kept

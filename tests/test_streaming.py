@@ -85,3 +85,19 @@ def test_monitor_keeps_its_model(spark, tmp_path, monkeypatch):
         known = [e for e in errors if e is not None]
         assert found[month] == (len(errors), len(known), pytest.approx((sum(known) / len(known)) ** 0.5, abs=1e-6) if known else None)
     assert len(found) == len(expected)
+
+
+def test_small_files_share_a_batch(spark, tmp_path):
+    rows = log_rows()
+    results = []
+    for name, files_per_batch, batches in (("alone", 1, 6), ("together", None, 1)):
+        folder = tmp_path / name
+        for k in range(6):
+            spark.createDataFrame(rows[k::6], LOG).coalesce(1).write.mode("append").parquet(f"{folder}/rating_log.parquet")
+        months = jobs.streaming_monthly_stats(spark, str(folder), files_per_batch).collect()
+        movies = jobs.streaming_movie_stats(spark, str(folder), files_per_batch).collect()
+        results.append((sorted((r["review_date"], r["n"], round(r["avg_rating"], 9), r["late"]) for r in months), sorted((r["movieId"], r["n"], round(r["mean_rating"], 9)) for r in movies)))
+        for job, output in (("monthly_stats", "changes"), ("movie_stats", "updates")):
+            written = jobs.BatchLedger(spark, f"{jobs._job_folder(spark, str(folder), job)}/{output}").complete()
+            assert len([b for b in written.values() if spark.read.parquet(b).count()]) == batches
+    assert results[0] == results[1]
