@@ -21,6 +21,7 @@ from marquee.operators.cleaning import clean_ratings
 from marquee.operators.effects import EFFECTS, fit_effects, sweep_scores
 from marquee.operators.histogram import histogram
 from marquee.operators.joint import fit_joint_ridge
+from marquee.operators.split import stratified_draw
 from marquee.sources.archives import archive_files, member_lines
 from marquee.sources.delimited import parse_movie_lines, parse_rating_lines
 
@@ -207,3 +208,11 @@ def test_sequential_effects_are_shrunken_means(spark, tmp_path):
         res = [r[2] - mu for r in vals]
         assert movie[m][0] == pytest.approx(sum(res) / len(res))
         assert movie[m][1] == pytest.approx(sum(res) / (len(res) + lam))
+
+
+def test_draw_leaves_rows_where_they_are(spark):
+    rows = spark.createDataFrame([(u, m, 1.0 + (u * m) % 5, u + m) for u in range(20) for m in range(10)], "userId long, movieId long, rating double, timestamp long")
+    placed = rows.repartition(3).withColumn("at", F.spark_partition_id())
+    drawn = stratified_draw(placed, 0.1, "outer").withColumn("now", F.spark_partition_id())
+    assert drawn.where("at != now").count() == 0
+    assert drawn.where("picked").count() == sum(-(-r["n"] // 10) for r in drawn.groupBy("stratum").agg(F.count(F.lit(1)).alias("n")).collect())
