@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-CHANGES = "userId long, movieId long, rating double, timestamp long, loaded_at timestamp, sign int"
+#: Plain numbers only, as these leave Python fastest; the columns get their types and nulls in Spark.
+CHANGES = "userId long, movieId long, timestamp long, rating double, loaded_at long, sign int"
 #: A rating as it is kept in the state; times in microseconds.
 KEPT = np.dtype([("userId", "<i8"), ("movieId", "<i8"), ("timestamp", "<i8"), ("rating", "<f8"), ("loaded_at", "<i8")])
 NO_USER, NO_MOVIE = -(1 << 63), -(1 << 63)
-# Groups that share a state. Each costs a call of Python in a batch, and its state is written anew when it gets a rating.
-GROUPS = 1 << 15
+# Groups that share a state. Each costs a call of Python in a batch however few ratings it gets, so they are few; a
+# group's state stays below 4 MB up to 400 million ratings.
+GROUPS = 1 << 12
 
 
 def keep_first(kept: np.ndarray, new: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -47,15 +49,14 @@ def first_arrivals(ratings: DataFrame, groups: int = GROUPS) -> DataFrame:
         state.update((every.tobytes(),))
         changes = np.concatenate([plus, minus])
         if len(changes):
-            yield pd.DataFrame({
-                "userId": pd.Series(changes["userId"]).astype("Int64").mask(changes["userId"] == NO_USER),
-                "movieId": pd.Series(changes["movieId"]).astype("Int64").mask(changes["movieId"] == NO_MOVIE),
-                "rating": changes["rating"], "timestamp": changes["timestamp"],
-                "loaded_at": pd.to_datetime(changes["loaded_at"], unit="us"), "sign": np.repeat(np.array([1, -1], np.int32), [len(plus), len(minus)]),
-            })
+            yield pd.DataFrame({name: changes[name] for name in KEPT.names} | {"sign": np.repeat(np.array([1, -1], np.int32), [len(plus), len(minus)])})
 
     keyed = ratings.select(
         F.coalesce("userId", F.lit(NO_USER)).alias("userId"), F.coalesce("movieId", F.lit(NO_MOVIE)).alias("movieId"), "rating", "timestamp",
         F.unix_micros("loaded_at").alias("micros"),
     ).withColumn("part", F.pmod(F.xxhash64("userId", "movieId"), F.lit(groups)).cast("int"))
-    return keyed.groupBy("part").applyInPandasWithState(update, CHANGES, "ratings binary", "update", GroupStateTimeout.NoTimeout)
+    changes = keyed.groupBy("part").applyInPandasWithState(update, CHANGES, "ratings binary", "update", GroupStateTimeout.NoTimeout)
+    return changes.select(
+        F.nullif("userId", F.lit(NO_USER)).alias("userId"), F.nullif("movieId", F.lit(NO_MOVIE)).alias("movieId"), "rating", "timestamp",
+        F.timestamp_micros("loaded_at").alias("loaded_at"), "sign",
+    )

@@ -39,7 +39,7 @@ from marquee.streaming.arrivals import first_arrivals
 from marquee.streaming.sink import BatchLedger, latest_per_key
 
 # Raised when what a job's checkpoint or stored batches hold changes.
-LAYOUT = 2
+LAYOUT = 3
 
 # Input of a batch, unless a number of files is given. A batch has fixed costs, so small files share one.
 BATCH_BYTES = 1 << 30

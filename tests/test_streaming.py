@@ -10,7 +10,7 @@ import pytest
 
 from marquee.plans import model
 from marquee.sources import store
-from marquee.streaming import jobs
+from marquee.streaming import arrivals, jobs
 
 LOG = "userId long, movieId long, rating double, timestamp long, loaded_at timestamp"
 DAY = 86_400
@@ -101,3 +101,8 @@ def test_small_files_share_a_batch(spark, tmp_path):
             written = jobs.BatchLedger(spark, f"{jobs._job_folder(spark, str(folder), job)}/{output}").complete()
             assert len([b for b in written.values() if spark.read.parquet(b).count()]) == batches
     assert results[0] == results[1]
+
+
+def test_many_ratings_share_a_state():
+    # A call of Python for each group costs more than the ratings in it, unless there are many.
+    assert 6_000_000 / arrivals.GROUPS > 1_000
