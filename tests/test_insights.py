@@ -159,3 +159,16 @@ def test_pairs_of_few_users_stay_in_their_task(spark):
     rated = [(1, m) for m in range(300)] + [(2, m) for m in (5, 150, 299)] + [(3, 7), (4, 8)]
     df = spark.createDataFrame([(u, m, 1.0 + (u + m) % 5) for u, m in rated], "userId long, movieId long, rating double")
     assert sorted((r["movieId"], r["other"], r["n"]) for r in pair_sums(df, min_common=2, block=100).collect()) == [(5, 150, 2), (5, 299, 2), (150, 299, 2)]
+
+
+@pytest.mark.parametrize("job, given", [("yearly_backtest", "features"), ("effect_fold_spread", "dev")])
+def test_no_rating_is_copied_for_each_fit(spark, tables, monkeypatch, job, given):
+    fit, rows = insights.fit_effects, []
+
+    def counted(ratings, *args, **settings):
+        rows.append(ratings.count())
+        return fit(ratings, *args, **settings)
+
+    monkeypatch.setattr(insights, "fit_effects", counted)
+    getattr(insights, job)(spark, tables)
+    assert rows == [getattr(RatingAnalysis.open(spark, tables), given).count()]
