@@ -117,7 +117,8 @@ class RatingAnalysis:
             drawn = stratified_draw(rows, p, salt)
             return repair_holdout(drawn, fit, held, store=lambda levels: self.stage(f"{name}_unseen", lambda: levels))
 
-        return self.stage(name, build, partition_by=["split"])
+        # One table for both sides: a folder for each would have every task sort its rows in memory before it writes.
+        return self.stage(name, build)
 
     @property
     def dev(self) -> DataFrame:

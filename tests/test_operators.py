@@ -22,8 +22,10 @@ from marquee.operators.effects import EFFECTS, fit_effects, sweep_scores
 from marquee.operators.histogram import histogram
 from marquee.operators.joint import fit_joint_ridge
 from marquee.operators.split import stratified_draw
+from marquee.plans.analysis import RatingAnalysis
 from marquee.sources.archives import archive_files, member_lines
 from marquee.sources.delimited import parse_movie_lines, parse_rating_lines
+from marquee.sources.store import TableStore
 
 RATING_SCHEMA = "userId int, movieId int, rating double, timestamp long"
 
@@ -216,3 +218,13 @@ def test_draw_leaves_rows_where_they_are(spark):
     drawn = stratified_draw(placed, 0.1, "outer").withColumn("now", F.spark_partition_id())
     assert drawn.where("at != now").count() == 0
     assert drawn.where("picked").count() == sum(-(-r["n"] // 10) for r in drawn.groupBy("stratum").agg(F.count(F.lit(1)).alias("n")).collect())
+
+
+def test_splits_are_written_without_a_sort(spark, data_root, monkeypatch):
+    asked = []
+    stage = TableStore.stage
+    monkeypatch.setattr(TableStore, "stage", lambda self, name, build, partition_by=(): asked.append((name, list(partition_by))) or stage(self, name, build, partition_by))
+    a = RatingAnalysis(spark, f"{data_root}/sf0.001")
+    assert a.outer.where("split = 'validation'").count() > 0
+    splits = [by for name, by in asked if "_split_" in name]
+    assert splits and not any(splits)  # Spark sorts the rows of each task by the columns that folders are made for
