@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime
 import itertools
+import time
 import uuid
 import zipfile
 
@@ -152,6 +153,15 @@ def test_merged_pairs_equal_full_recompute(spark):
     assert (1, 1, 5.0, 20, 10, 3) in full
 
 
+def test_a_pair_with_many_ratings_takes_no_longer_than_others(spark):
+    many = 100_000
+    df = spark.range(many).selectExpr("7L userId", "1L movieId", "id % 10 / 2D + 0.5 rating", "id timestamp")
+    twice = pair_ratings(df).union(pair_ratings(df.where("timestamp >= 50000")))
+    start = time.monotonic()
+    assert [tuple(r) for r in current_ratings(merge_pairs(twice)).collect()] == [(7, 1, 5.0, many - 1, 0, many)]
+    assert time.monotonic() - start < 20  # comparing all ratings with each other takes minutes
+
+
 def _effect_rows(spark, n_rows: int, seed: int):
     rng = np.random.default_rng(seed)
     genres = ["Drama", "Comedy", "Drama|War", None]
