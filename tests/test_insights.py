@@ -128,6 +128,19 @@ def test_learned_vectors_keep_rows_and_error(spark, tables):
     assert error("pred") <= 1.02 * error("base")
 
 
+def test_learned_vectors_take_ids_beyond_32_bits(spark, tmp_path):
+    # Ratings made up for the test: each user likes the movies of one half.
+    far, rng = 1 << 40, random.Random(5)
+    log = [(far + 3 * u, far + 7 * m, 4.5 if u % 2 == m % 2 else 1.5, 10**9 + 50 * u + m, datetime.datetime(2003, 1, 1)) for u in range(40) for m in range(30) if rng.random() < 0.8]
+    spark.createDataFrame(log, "userId long, movieId long, rating double, timestamp long, loaded_at timestamp").write.parquet(f"{tmp_path}/rating_log.parquet")
+    catalog = [(far + 7 * m, f"Movie {m} (1990)", "Drama") for m in range(30)]
+    spark.createDataFrame(catalog, "movieId long, title string, genres string").write.parquet(f"{tmp_path}/movie_catalog.parquet")
+    rows = insights.factor_model_predictions(spark, str(tmp_path)).collect()
+    assert sorted(r[:4] for r in rows) == sorted(tuple(r)[:2] + (r["timestamp"], r["rating"]) for r in model.predict_ratings(spark, str(tmp_path)).collect())
+    error = lambda c: math.sqrt(sum((r[c] - r["rating"]) ** 2 for r in rows) / len(rows))
+    assert error("pred") < 0.5 * error("base")
+
+
 def test_validation_error_by_month_adds_up(spark, tables):
     months = model.validation_error_by_month(spark, tables).collect()
     total = model.final_validation(spark, tables).first()
