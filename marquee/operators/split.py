@@ -6,10 +6,9 @@ rows taken are those first in the order of an MD5 hash of a salt and the
 row key, so the same rows are drawn whatever the partitioning.
 
 Ranking each band with one window would put every row of a band in one
-task. Instead rows are bucketed by a hash prefix: a small table of bucket
-counts tells which buckets lie wholly inside the draw, wholly outside it,
-or straddle its edge, and only the one edge bucket per band is ranked. Its last
-row taken then decides about all rows of the band, in place.
+task. But hashes are spread evenly, so the last row taken lies close to the share
+``p`` of their range: one pass counts the rows before that stretch and ranks the few
+within it. The last row taken then decides about all rows of the band, in place.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from marquee.operators.joins import lookup
@@ -64,12 +63,14 @@ def stratum_of(label, breaks: Sequence[float]) -> F.Column:
     return expr.cast("int")
 
 
-def prefix_length(n: int) -> int:
-    """Hex digits of the bucket prefix: about sqrt(n) buckets, so the bucket
-    table and the ranked edge bucket both stay near sqrt(n) rows."""
-    if n <= 1:
-        return 1
-    return max(1, min(8, math.ceil(math.log(n, 16) / 2)))
+def hash_stretch(n: int, p: float, width: float) -> tuple[str, str]:
+    """Hashes between which the share ``p`` of ``n`` rows ends, but for a deviation of more than ``width`` sigma.
+
+    It holds about sqrt(n) rows. The bounds are the first digits, and ``g``, which follows all hashes.
+    """
+    reach = width * (math.sqrt(p * (1 - p) / n) + 1 / n)
+    low, high = (int((p + side * reach) * 16**8) for side in (-1, 1))
+    return f"{max(0, low):08x}", f"{high:08x}" if high < 16**8 else "g"
 
 
 def draw_hash(salt: str, key_cols: Sequence[str] = ROW_KEY) -> F.Column:
@@ -77,6 +78,22 @@ def draw_hash(salt: str, key_cols: Sequence[str] = ROW_KEY) -> F.Column:
     return F.md5(F.concat_ws(":", F.lit(salt), *[F.col(c).cast("string") for c in key_cols]))
 
 
+def last_drawn(tagged: DataFrame, sizes: dict[int, int], p: float, width: float, label: str) -> list[Row]:
+    """(stratum, hash, label) of the last row drawn from each stratum in ``sizes``, where it lies in its :func:`hash_stretch`."""
+    place = F.lit(None).cast("string")
+    for stratum, n in sizes.items():
+        low, high = hash_stretch(n, p, width)
+        near = F.when(F.col("__h") < low, "").when(F.col("__h") >= high, "g").otherwise(F.col("__h"))
+        place = F.when(F.col("stratum") == stratum, near).otherwise(place)
+    inside = F.length("place") > 1
+    rows = tagged.select("stratum", place.alias("place"), label).where("place is not null").select("stratum", "place", F.when(inside, F.col(label)).alias(label))
+    by_stratum = Window.partitionBy("stratum")
+    upto = F.sum("n").over(by_stratum.orderBy("place", label).rowsBetween(Window.unboundedPreceding, 0))
+    counts = rows.groupBy("stratum", "place", label).agg(F.count(F.lit(1)).alias("n"))
+    counts = counts.withColumn("upto", upto).withColumn("need", F.ceil(F.lit(float(p)) * F.sum("n").over(by_stratum)))
+    return counts.where((F.col("upto") - F.col("n") < F.col("need")) & (F.col("upto") >= F.col("need")) & inside).select("stratum", "place", label).collect()
+
+
 def stratified_draw(
     rows: DataFrame,
     p: float,
@@ -89,26 +106,19 @@ def stratified_draw(
     ``rows`` must be unique on ``key_cols`` plus ``label`` and have no null
     label; stage it first, as it is scanned several times.
     """
-    breaks, n = quartile_breaks(rows, label)
-    k = prefix_length(n)
-    tagged = rows.withColumn("stratum", stratum_of(F.col(label), breaks)).withColumn("__h", draw_hash(salt, key_cols))
-    hashed = tagged.select("stratum", "__h", label, F.substring("__h", 1, k).alias("__bucket"))
-
-    by_stratum = Window.partitionBy("stratum")
-    cumulative = by_stratum.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, 0)
-    edges = (
-        hashed.groupBy("stratum", "__bucket")
-        .agg(F.count(F.lit(1)).alias("__cnt"))
-        .withColumn("__cum", F.sum("__cnt").over(cumulative))
-        .withColumn("__need", F.ceil(F.lit(float(p)) * F.sum("__cnt").over(by_stratum)))
-        .where((F.col("__cum") - F.col("__cnt") < F.col("__need")) & (F.col("__cum") >= F.col("__need")))
-        .select("stratum", "__bucket", (F.col("__need") - (F.col("__cum") - F.col("__cnt"))).alias("__left"))
-    )
-    # At most one edge row per stratum, and at most four strata: the last row drawn from each.
-    nth = F.row_number().over(by_stratum.orderBy("__h", label))
-    last = hashed.join(F.broadcast(edges), ["stratum", "__bucket"]).withColumn("__nth", nth).where(F.col("__nth") == F.col("__left"))
+    breaks, _ = quartile_breaks(rows, label)
+    stratum = stratum_of(F.col(label), breaks)
+    tagged = rows.withColumn("stratum", stratum).withColumn("__h", draw_hash(salt, key_cols))
+    left = {r["stratum"]: r["n"] for r in rows.groupBy(stratum.alias("stratum")).agg(F.count(F.lit(1)).alias("n")).collect()}  # four at most
+
+    last, width = [], 8.0
+    while left:
+        found = last_drawn(tagged, left, p, width, label)
+        last += found
+        left = {s: n for s, n in left.items() if s not in {r["stratum"] for r in found} and p > 0}
+        width *= 16  # in the end all rows are ranked
     picked = F.lit(False)
-    for stratum, h, value in last.select("stratum", "__h", label).collect():
+    for stratum, h, value in last:
         before = (F.col("__h") < h) | ((F.col("__h") == h) & (F.col(label) <= value))
         picked = F.when(F.col("stratum") == stratum, before).otherwise(picked)
     return tagged.withColumn("picked", picked).drop("__h")

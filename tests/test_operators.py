@@ -7,7 +7,9 @@ repeats, off-scale values, malformed lines).
 from __future__ import annotations
 
 import datetime
+import hashlib
 import itertools
+import math
 import time
 import uuid
 import zipfile
@@ -22,7 +24,7 @@ from marquee.operators.cleaning import clean_ratings
 from marquee.operators.effects import EFFECTS, fit_effects, sweep_scores
 from marquee.operators.histogram import histogram
 from marquee.operators.joint import fit_joint_ridge
-from marquee.operators.split import stratified_draw
+from marquee.operators.split import last_drawn, stratified_draw
 from marquee.plans.analysis import RatingAnalysis
 from marquee.sources.archives import archive_files, member_lines
 from marquee.sources.delimited import parse_movie_lines, parse_rating_lines
@@ -230,6 +232,26 @@ def test_draw_leaves_rows_where_they_are(spark):
     assert drawn.where("picked").count() == sum(-(-r["n"] // 10) for r in drawn.groupBy("stratum").agg(F.count(F.lit(1)).alias("n")).collect())
 
 
+@pytest.mark.parametrize("p", [0.0, 0.1, 0.5, 1.0])
+def test_draw_takes_the_first_rows_by_hash(spark, p):
+    rows = [(u, m, 1.0 + (u * m) % 5, u + m) for u in range(60) for m in range(20)] + [(99, m, 0.5, 1) for m in range(3)]
+    df = spark.createDataFrame(rows, "userId long, movieId long, rating double, timestamp long")
+    bands = {}
+    for r in stratified_draw(df, p, "outer").collect():
+        digest = hashlib.md5(f"outer:{r['userId']}:{r['movieId']}:{r['timestamp']}".encode()).hexdigest()
+        bands.setdefault(r["stratum"], []).append((digest, r["picked"]))
+    for band in bands.values():
+        assert [picked for _, picked in sorted(band)] == [i < math.ceil(p * len(band)) for i in range(len(band))]
+
+
+def test_last_drawn_row_outside_the_expected_stretch_is_not_guessed(spark):
+    hashes = [f"{i:032x}" for i in range(1000)]  # made-up hashes, all at the low end
+    tagged = spark.createDataFrame([(0, h, 3.0) for h in hashes], "stratum int, __h string, rating double")
+    assert last_drawn(tagged, {0: 1000}, 0.1, 8.0, "rating") == []
+    (found,) = last_drawn(tagged, {0: 1000}, 0.1, 1000.0, "rating")
+    assert found["place"] == hashes[99]
+
+
 def test_splits_are_written_without_a_sort(spark, data_root, monkeypatch):
     asked = []
     stage = TableStore.stage
