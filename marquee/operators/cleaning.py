@@ -36,6 +36,15 @@ def clean_ratings(log: DataFrame) -> DataFrame:
     return log.where(is_valid(log)).select(*RATING_KEY).distinct()
 
 
+def by_user(log: DataFrame) -> DataFrame:
+    """``log`` in ranges of users, so that a stored copy has each user's ratings in one place.
+
+    Sums by user over such a copy are nearly complete before they are shuffled. A very active user's ratings may
+    spread over several ranges, by movie.
+    """
+    return log.repartitionByRange("userId", "movieId")
+
+
 def is_late(loaded_at, timestamp) -> F.Column:
     """Loaded more than 30 days after the rating's instant (microsecond precision)."""
     return F.unix_micros(loaded_at) > (timestamp + LATE_AFTER_SECONDS) * 1_000_000

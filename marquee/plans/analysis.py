@@ -21,7 +21,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators.cleaning import clean_ratings
+from marquee.operators.cleaning import by_user, clean_ratings
 from marquee.operators.effects import EffectModel, fit_effects, sweep_scores
 from marquee.operators.features import FEATURE_COLUMNS, parse_titles, prepare_features
 from marquee.operators.split import repair_holdout, stratified_draw
@@ -97,7 +97,7 @@ class RatingAnalysis:
 
     @cached_property
     def clean(self) -> DataFrame:
-        return self.stage("clean_ratings", lambda: clean_ratings(self.log))
+        return self.stage("clean_ratings", lambda: clean_ratings(by_user(self.log)))
 
     @cached_property
     def features(self) -> DataFrame:

@@ -31,7 +31,7 @@ class RawAnalysis(RatingAnalysis):
 
     @cached_property
     def clean(self) -> DataFrame:
-        return self.stage("clean_ratings", lambda: clean_ratings(self.ratings))
+        return self.stage("clean_ratings", lambda: clean_ratings(self.ratings.repartition("userId")))
 
 
 def model_from_raw_files(

@@ -252,6 +252,21 @@ def test_last_drawn_row_outside_the_expected_stretch_is_not_guessed(spark):
     assert found["place"] == hashes[99]
 
 
+def test_stored_ratings_have_each_user_in_one_place(spark, tmp_path):
+    log = spark.range(12_000).selectExpr("id % 400 as userId", "id % 37 as movieId", "4.0D as rating", "id as timestamp", "timestamp_seconds(id) as loaded_at")
+    log.repartition(4).write.parquet(f"{tmp_path}/rating_log.parquet")
+    spark.createDataFrame([(1, "Alpha (1995)", "Drama")], "movieId long, title string, genres string").write.parquet(f"{tmp_path}/movie_catalog.parquet")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        clean = RatingAnalysis(spark, str(tmp_path)).clean
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    places = clean.select("userId", F.input_file_name().alias("file")).distinct()
+    assert clean.count() == 12_000
+    assert places.select("file").distinct().count() > 1
+    assert places.count() < 400 + 8  # a user may lie on the border of two
+
+
 def test_splits_are_written_without_a_sort(spark, data_root, monkeypatch):
     asked = []
     stage = TableStore.stage
