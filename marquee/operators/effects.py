@@ -34,9 +34,6 @@ EFFECTS: list[tuple[str, str]] = [
     ("month", "review_date"),
 ]
 
-# Effects whose levels have few rows each. Their rows are gathered before they are summed: partial sums, one for
-# each lambda, would take more room in the shuffle than the rows.
-GATHERED = {"user"}
 # Effects with so many levels that rows must be looked up for them. Later ones have few.
 LARGE = {"movie", "user"}
 
@@ -66,7 +63,8 @@ class EffectModel:
     With ``parts`` it holds a fit for each of them, and ``mu`` is not used: the values of the first part for all
     lambdas come first, then those of the second. A value is null where the part lacks the level. ``sizes`` holds each
     table's row count, taken once when it was stored, which decides whether
-    lookups broadcast it.
+    lookups broadcast it. ``shrunken`` gives, for an effect whose levels have the same sum of residuals for all lambdas, the columns
+    with their rows in each part: its values for all lambdas follow from those for the first.
     """
 
     mu: float | None
@@ -74,6 +72,7 @@ class EffectModel:
     tables: list[tuple[str, str, DataFrame]] = field(default_factory=list)
     parts: list[Part] = field(default_factory=list)
     sizes: dict[str, int] = field(default_factory=dict)
+    shrunken: dict[str, list[str]] = field(default_factory=dict)
 
     def means(self, part: str | None = None) -> list[Column]:
         """The mean of each slot, or with ``part`` that of the row's part for each lambda."""
@@ -90,6 +89,20 @@ class EffectModel:
         step = len(self.lambdas)
         return [F.get(F.array(*slots[s::step]), F.col(part)) for s in range(step)]
 
+    def side(self, name: str, key: str, table: DataFrame, part: str | None = None) -> tuple[DataFrame, list[Column]]:
+        """The columns of an effect's table that a lookup needs, and from them the values as in :meth:`values`."""
+        step = len(self.lambdas)
+        if name not in self.shrunken or step == 1:
+            return table.select(key, *self.values()), self.values(part)
+        ns = [f"_n{i}" for i in range(len(self.shrunken[name]))]
+        sums = [f"_s{i}" for i in range(len(ns))]
+        rows = [F.col(n).cast("double").alias(to) for n, to in zip(self.shrunken[name], ns, strict=True)]
+        totals = [(F.col(value_col(i * step)) * (F.col(n) + self.lambdas[0])).alias(to) for i, (n, to) in enumerate(zip(self.shrunken[name], sums, strict=True))]
+        pairs = [(F.col(s), F.col(n)) for s, n in zip(sums, ns, strict=True)]
+        if part:
+            pairs = [tuple(F.get(F.array(*map(F.col, names)), F.col(part)) for names in (sums, ns))]
+        return table.select(key, *rows, *totals), [total / (n + lam) for total, n in pairs for lam in self.lambdas]
+
     def add(self, name: str, key: str, table: DataFrame) -> None:
         self.tables.append((name, key, table))
         self.sizes[name] = table.count()
@@ -135,9 +148,10 @@ class EffectModel:
         """
         out, kept, totals = rows, rows.columns, self.means(part)
         for name, key, table in sorted((t for t in self.tables if t[0] not in omit), key=lambda t: -self.sizes.get(t[0], 0)):
-            small = name in self.sizes and self.sizes[name] <= broadcast_rows(table.drop("n"))
-            out = lookup(out, table.drop("n"), [key], broadcast=small)
-            out = out.select(*kept, *[(total + value).alias(sum_col(s)) for s, (total, value) in enumerate(zip(totals, self.values(part), strict=True))])
+            side, values = self.side(name, key, table, part)
+            small = name in self.sizes and self.sizes[name] <= broadcast_rows(side)
+            out = lookup(out, side, [key], broadcast=small)
+            out = out.select(*kept, *[(total + value).alias(sum_col(s)) for s, (total, value) in enumerate(zip(totals, values, strict=True))])
             totals = [F.col(sum_col(s)) for s in range(len(totals))]
         return out.select(*kept, *[total.alias(sum_col(s)) for s, total in enumerate(totals)])
 
@@ -181,6 +195,7 @@ def fit_effects(
     ``omit`` maps an effect to earlier effects left out of its residual (they
     still count in predictions). ``materialize`` stores each effect table, so
     later stages read a small stored table instead of re-running the chain.
+    Sums by user are small where ``rows`` have each user's ratings in one place, as the stored ratings do.
     ``parts`` fits one independent model to each of them, without a copy of the rows: a row adds to the sums of the parts that
     it is in. ``carry`` names the columns that their conditions read.
     """
@@ -201,9 +216,12 @@ def fit_effects(
     if list(effects[: len(first)]) != first:
         raise ValueError(f"the effects of {sorted(LARGE)} are fitted before all others")
     for name, key in first:
-        left = model.summed(base.repartition(key) if name in GATHERED else base, omit.get(name, ()))
-        table = left.groupBy(key).agg(*counts(), *sums()).select(key, "n", *values())
+        left = model.summed(base, omit.get(name, ()))
+        alike = not model.tables  # what the mean leaves over is the same for all lambdas
+        table = left.groupBy(key).agg(*counts(), *sums()).select(key, *(counted if alike else ["n"]), *values())
         model.add(name, key, materialize(name, table))
+        if alike:
+            model.shrunken[name] = ns
 
     later = dict(effects[len(first) :])
     if not later:

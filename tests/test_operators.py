@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from marquee.functions.titles import clean_title, debut_year
 from marquee.operators.catalog import current_ratings, merge_catalog, merge_pairs, pair_ratings
 from marquee.operators.cleaning import clean_ratings
-from marquee.operators.effects import EFFECTS, fit_effects, sweep_scores
+from marquee.operators.effects import EFFECTS, Part, fit_effects, sweep_scores
 from marquee.operators.histogram import histogram
 from marquee.operators.joint import fit_joint_ridge
 from marquee.operators.split import last_drawn, stratified_draw
@@ -267,6 +267,20 @@ def test_stored_ratings_have_each_user_in_one_place(spark, tmp_path):
     assert places.count() < 400 + 8  # a user may lie on the border of two
 
 
+def test_values_for_all_lambdas_follow_from_one_sum(spark, tmp_path):
+    _, df = _effect_rows(spark, 50, seed=3)
+    rows = df.withColumn("fold", F.pmod("userId", F.lit(2)))
+    lambdas = [3.0 + i / 10 for i in range(31)]
+    parts = [Part(3.0, F.col("fold") == 0), Part(3.5, F.col("fold") == 1)]
+    for model in (fit_effects(df, 3.2, lambdas, _stager(spark, tmp_path)), fit_effects(rows, None, lambdas, _stager(spark, tmp_path), parts=parts, carry=["fold"])):
+        table = model.table("movie")
+        side, values = model.side("movie", "movieId", table)
+        assert len(side.columns) == 1 + 2 * max(1, len(model.parts))  # not one for each lambda
+        found = table.join(side, "movieId").select(F.array(*model.values()).alias("stored"), F.array(*values).alias("found")).collect()
+        for r in found:
+            assert r["found"] == [v if v is None else pytest.approx(v, rel=1e-12, abs=1e-15) for v in r["stored"]]
+
+
 def test_splits_are_written_without_a_sort(spark, data_root, monkeypatch):
     asked = []
     stage = TableStore.stage
